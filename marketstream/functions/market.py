@@ -37,4 +37,4 @@ def exact_decimal(value: Column | str, precision: int = 38, scale: int = 12) ->
     Spark converts a double to decimal through its shortest decimal text, so
     0.62 becomes exactly 0.62 rather than its binary approximation.
     """
-    return _col(value).cast(f"decimal({precision},{scale})")
+    return _col(value).try_cast(f"decimal({precision},{scale})")

@@ -190,3 +190,414 @@ def closed_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.trade_flow(_feed(spark, tables_dir, TRADE))
+
+
+def spread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.spread_stats(_feed(spark, tables_dir, TICKER))
+
+
+# Candle, trade, book and quality analytics.
+
+
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "pairs")
+
+
+def _closed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.closed_candles(_feed(spark, tables_dir, KLINE))
+
+
+def candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import candles as candle_plans
+
+    trades = records.decode_feed(_records(spark, tables_dir), TRADE, keep=["partition", "offset"])
+    return candle_plans.candles_from_trades(trades)
+
+
+def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import candles as candle_plans
+
+    return candle_plans.hourly_candles(_closed(spark, tables_dir))
+
+
+def realized_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import candles as candle_plans
+
+    return candle_plans.realized_volatility(_closed(spark, tables_dir))
+
+
+def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import candles as candle_plans
+
+    return candle_plans.return_correlation(_closed(spark, tables_dir))
+
+
+def candle_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import candles as candle_plans
+
+    return candle_plans.candle_moving_average(_closed(spark, tables_dir))
+
+
+def candle_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import candles as candle_plans
+
+    return candle_plans.candle_ema(_closed(spark, tables_dir))
+
+
+def largest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import trades as trade_plans
+
+    return trade_plans.largest_trades(_feed(spark, tables_dir, TRADE))
+
+
+def volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import trades as trade_plans
+
+    return trade_plans.volume_profile(_feed(spark, tables_dir, TRADE), _pairs(spark, tables_dir))
+
+
+def quote_asset_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import trades as trade_plans
+
+    return trade_plans.quote_asset_turnover(_feed(spark, tables_dir, TRADE), _pairs(spark, tables_dir))
+
+
+def trade_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import trades as trade_plans
+
+    return trade_plans.trade_size_quantiles(_feed(spark, tables_dir, TRADE))
+
+
+def tick_size_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import trades as trade_plans
+
+    return trade_plans.tick_size_check(_feed(spark, tables_dir, TRADE), _pairs(spark, tables_dir))
+
+
+def trade_quote_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import trades as trade_plans
+
+    return trade_plans.trade_quote_asof(_feed(spark, tables_dir, TRADE), _feed(spark, tables_dir, TICKER))
+
+
+def order_book_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import book
+
+    return book.order_book_rebuild(_frames(spark, tables_dir))
+
+
+def book_top_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import book
+
+    return book.book_top_levels(book.order_book_rebuild(_frames(spark, tables_dir)))
+
+
+def latest_book_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import book
+
+    return book.latest_book_quote(_feed(spark, tables_dir, BOOK_TICKER))
+
+
+def depth_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import book
+
+    return book.depth_sequence_gaps(_frames(spark, tables_dir))
+
+
+def crossed_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import book
+
+    return book.crossed_quotes(_decoded_topics(spark, tables_dir, TICKER, BOOK_TICKER))
+
+
+def unlisted_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import quality
+
+    return quality.unlisted_symbols(_frames(spark, tables_dir), _pairs(spark, tables_dir))
+
+
+def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import quality
+
+    return quality.feed_latency(_frames(spark, tables_dir))
+
+
+def capture_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import quality
+
+    return quality.capture_coverage(_frames(spark, tables_dir))
+
+
+def capture_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import quality
+
+    return quality.capture_gaps(_frames(spark, tables_dir))
+
+
+def duplicate_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import quality
+
+    return quality.duplicate_frames(_frames(spark, tables_dir))
+
+
+def topic_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import quality
+
+    return quality.topic_replays(_records(spark, tables_dir))
+
+
+def distinct_trade_ids_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import quality
+
+    return quality.distinct_trade_ids_approx(_frames(spark, tables_dir))
+
+
+def subscription_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import quality
+
+    return quality.subscription_streams(load_table(spark, tables_dir, "watchlist"), _pairs(spark, tables_dir))
+
+
+# Captures: raw frames to topic folders plus quarantine, in a run folder.
+
+
+def _capture(spark: SparkSession, tables_dir: str, feeds) -> str:
+    from marketstream.plans import capture
+    from marketstream.session import run_folder
+
+    target = run_folder(spark, "capture")
+    capture.run_capture(spark, _frames(spark, tables_dir), target, feeds)
+    return target
+
+
+def _capture_feed(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
+    from marketstream.plans import capture
+
+    return capture.captured_records(spark, _capture(spark, tables_dir, [feed]), feed)
+
+
+def trade_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _capture_feed(spark, tables_dir, TRADE)
+
+
+def ticker_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _capture_feed(spark, tables_dir, TICKER)
+
+
+def depth_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _capture_feed(spark, tables_dir, DEPTH)
+
+
+def book_ticker_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _capture_feed(spark, tables_dir, BOOK_TICKER)
+
+
+def kline_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _capture_feed(spark, tables_dir, KLINE)
+
+
+def capture_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import capture
+
+    target = _capture(spark, tables_dir, FEEDS)
+    return capture.read_all_topics(spark, target).select("topic", F.col("value").cast("string").alias("value"))
+
+
+def hourly_trade_flow_from_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trade frames to hourly buy volume, sell volume and VWAP, through the trade topic."""
+    from marketstream.plans import capture
+
+    target = _capture(spark, tables_dir, [TRADE])
+    trades = capture.read_topic_folder(spark, target, TRADE.topic)
+    return dashboards.trade_flow(enriched_feed(trades, TRADE))
+
+
+# Sources, sinks and streams.
+
+
+def _stream_records(spark: SparkSession, tables_dir: str, topics=None) -> DataFrame:
+    from marketstream.sources.topics import stream_topics
+
+    return stream_topics(spark, tables_dir, topics=topics, file_glob="topic_records.parquet")
+
+
+def frame_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured frames read as a stream and handed on unchanged into a frame folder."""
+    from marketstream.session import run_folder
+    from marketstream.sources.frames import stream_frames
+
+    run = run_folder(spark, "frame_scan")
+    q = (
+        stream_frames(spark, tables_dir, file_glob="ws_frames.parquet")
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{run}/frames")
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/frames").select("conn_id", "received_at", "value")
+
+
+def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed topics read as a stream, every record handed on with its position."""
+    from marketstream.session import run_folder
+    from marketstream.sources.topics import SCAN_COLUMNS
+
+    run = run_folder(spark, "topic_scan")
+    q = (
+        _stream_records(spark, tables_dir, [f.topic for f in FEEDS])
+        .select(*SCAN_COLUMNS)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{run}/records")
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/records").select(*SCAN_COLUMNS)
+
+
+def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.session import run_folder
+    from marketstream.sources.topics import publish_records, read_published
+
+    target = run_folder(spark, "topics")
+    publish_records(_records(spark, tables_dir), target)
+    return read_published(spark, target)
+
+
+def _stream_job(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
+    from marketstream.session import run_folder
+    from marketstream.sources.indexes import read_index
+    from marketstream.streaming.feeds import await_all, start_feed_to_index
+
+    run = run_folder(spark, f"{feed.name}_stream")
+    q = start_feed_to_index(
+        _stream_records(spark, tables_dir, [feed.topic]), feed, f"{run}/checkpoints", f"{run}/indexes", available_now=True
+    )
+    await_all(spark, [q])
+    return read_index(spark, feed.index, f"{run}/indexes")
+
+
+def trade_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_job(spark, tables_dir, TRADE)
+
+
+def ticker_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_job(spark, tables_dir, TICKER)
+
+
+def depth_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_job(spark, tables_dir, DEPTH)
+
+
+def book_ticker_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_job(spark, tables_dir, BOOK_TICKER)
+
+
+def kline_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_job(spark, tables_dir, KLINE)
+
+
+def stream_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five topic-to-index streams in one session; one summary row per index."""
+    from functools import reduce
+
+    from marketstream.session import run_folder
+    from marketstream.sources.indexes import read_index
+    from marketstream.streaming.feeds import run_feeds_to_indexes
+
+    run = run_folder(spark, "all_feeds")
+    run_feeds_to_indexes(
+        spark, lambda f: _stream_records(spark, tables_dir, [f.topic]), f"{run}/checkpoints", f"{run}/indexes"
+    )
+    parts = [
+        read_index(spark, f.index, f"{run}/indexes").select(
+            F.lit(f.index).alias("index_name"), F.col("symbol").isNull().alias("_null")
+        )
+        for f in FEEDS
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("index_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("_null"), 1)).alias("n_null_symbol")
+    )
+
+
+def index_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched rows of the five feeds appended to their indexes; one summary row per index."""
+    from functools import reduce
+
+    from marketstream.session import run_folder
+    from marketstream.sources.indexes import append_to_index, read_index
+
+    root = run_folder(spark, "indexes")
+    recs = _records(spark, tables_dir)
+    for f in FEEDS:
+        append_to_index(enriched_feed(recs, f), f.index, root)
+    parts = []
+    for f in FEEDS:
+        stored = read_index(spark, f.index, root)
+        parts.append(
+            stored.groupBy().agg(F.count(F.lit(1)).alias("n_docs")).select(
+                F.lit(f.index).alias("index_name"), "n_docs", F.lit(len(stored.columns)).alias("n_columns")
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def idempotent_index_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record merged into an index under ``<topic>/<partition>/<offset>``."""
+    from marketstream.session import run_folder
+    from marketstream.sources.indexes import document_id, merge_into_index
+
+    path = f"{run_folder(spark, 'record_index')}/records"
+    decoded = records.decode_records(_records(spark, tables_dir))
+    docs = decoded.select(document_id().alias("doc_id"), "topic", "partition", "offset", "symbol")
+    merge_into_index(spark, docs, path)
+    return spark.read.parquet(path).select("doc_id", "topic", "partition", "offset", "symbol")
+
+
+def feed_store_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five enriched feeds stored by UTC date; one row per stored (feed, date)."""
+    from functools import reduce
+
+    from marketstream.functions.time import epoch_ms, utc_day
+    from marketstream.session import run_folder
+    from marketstream.sources.indexes import store_by_date
+
+    root = run_folder(spark, "feed_store")
+    recs = _records(spark, tables_dir)
+    for f in FEEDS:
+        rows = enriched_feed(recs, f, keep=["timestamp"])
+        date_ms = F.col(f.date_column) if f.date_column else epoch_ms("timestamp")
+        store_by_date(rows.withColumn("date", utc_day(date_ms)).drop("timestamp"), f"{root}/{f.name}")
+    parts = [
+        spark.read.parquet(f"{root}/{f.name}").select(F.lit(f.name).alias("feed"), F.col("date").cast("string").alias("date"))
+        for f in FEEDS
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("feed", "date").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def _dashboard_stream(spark: SparkSession, tables_dir: str, feed, build, keys, job: str) -> DataFrame:
+    from marketstream.session import run_folder
+    from marketstream.streaming.dashboards import read_dashboard, start_dashboard_stream
+
+    run = run_folder(spark, job)
+    agg = build(enriched_feed(_stream_records(spark, tables_dir, [feed.topic]), feed))
+    q = start_dashboard_stream(agg, f"{run}/dashboard", f"{run}/checkpoint", available_now=True)
+    q.awaitTermination()
+    return read_dashboard(spark, f"{run}/dashboard", keys, agg.columns)
+
+
+def ticker_overview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dashboard_stream(spark, tables_dir, TICKER, dashboards.ticker_overview, ["symbol"], "ticker_overview")
+
+
+def depth_profile_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dashboard_stream(spark, tables_dir, DEPTH, dashboards.depth_profile, ["symbol", "bucket_start"], "depth_profile")
+
+
+def candles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dashboard_stream(spark, tables_dir, KLINE, dashboards.candles, ["symbol", "start_time"], "candles")
+
+
+def trade_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dashboard_stream(spark, tables_dir, TRADE, dashboards.trade_flow, ["symbol", "bucket_start"], "trade_flow")

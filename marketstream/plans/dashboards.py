@@ -114,3 +114,27 @@ def trade_flow(trades: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
         "notional",
         F.try_divide(F.col("notional"), F.when(total != 0, total)).alias("vwap"),
     )
+
+
+def spread_stats(ticker: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Quoted-spread statistics per symbol and time bucket, absolute and in basis points of the mid."""
+    rows = ticker.where(
+        F.col("symbol").isNotNull()
+        & F.col("event_time").isNotNull()
+        & F.col("best_bid_price").isNotNull()
+        & F.col("best_ask_price").isNotNull()
+    )
+    mid = (F.col("best_bid_price") + F.col("best_ask_price")) / 2
+    bps = F.when(mid > 0, F.lit(10_000.0) * F.col("spread") / mid)
+    return (
+        rows.withColumn("bucket_start", bucket_start("event_time", bucket_ms))
+        .groupBy("symbol", "bucket_start")
+        .agg(
+            F.count(F.lit(1)).alias("n_quotes"),
+            F.min("spread").alias("min_spread"),
+            F.avg("spread").alias("avg_spread"),
+            F.max("spread").alias("max_spread"),
+            F.count(F.when(F.col("spread") < 0, 1)).alias("n_crossed"),
+            F.avg(bps).alias("avg_spread_bps"),
+        )
+    )

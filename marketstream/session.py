@@ -7,6 +7,7 @@ fresh folder under the cluster's shared checkpoint directory
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory named by the session.
 
     Reads ``spark.checkpoint.dir`` (or the directory set with
-    ``SparkContext.setCheckpointDir``); raises when neither is set.
+    ``SparkContext.setCheckpointDir``).  When neither is set, a local-mode
+    session gets a fresh folder of its own; a cluster session raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -25,6 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = jdir.get() if jdir.isDefined() else None
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session has no cluster: its own machine is the shared storage.
+        root = tempfile.mkdtemp(prefix="marketstream-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output and checkpoints")
     return root.rstrip("/")
