@@ -42,5 +42,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a folder of tables (``<tables_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``name`` of a folder of tables (``<tables_dir>/<name>.parquet``).
+
+    A table whose scan yields fewer splits than the session has task slots
+    (for example one file with a single row group) is spread round-robin over
+    the slots, so parsing does not run in one task.  A large table already
+    has many more splits than slots and is read as it is, without a shuffle.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
