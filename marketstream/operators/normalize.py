@@ -13,11 +13,96 @@ from pyspark.sql import functions as F
 from marketstream.feeds import DEPTH, TRADE, Feed
 from marketstream.functions.json import array_length, json_text, json_value
 from marketstream.operators.envelope import with_envelope
+from marketstream.operators.once import with_columns_once
 
+# How each kind is read by the JSON reader: integers and booleans must be JSON
+# integers and booleans; decimals are read as text (a string or a number) and
+# converted afterwards, so "abc", "" and null become null.
+_READ_AS = {"decimal": "string", "bigint": "bigint", "int": "int", "boolean": "boolean", "string": "string"}
 
-def record_columns(doc: Column, feed: Feed) -> list[Column]:
-    """The feed's flat record read from a parsed frame, in the feed's column order."""
-    return [json_value(doc, f.path, f.kind).alias(f.name) for f in feed.fields]
+
+def _parse_path(path: str) -> tuple[list[str], int]:
+    """Segments of ``$.a.b[0][1]`` as (["a", "b"], depth of indexing)."""
+    body = path[2:]
+    depth = body.count("[")
+    name = body.split("[", 1)[0]
+    return name.split("."), depth
+
+
+def _raw_layout(feed: Feed) -> tuple[str, str, dict[str, tuple[list[str], list[int]]]]:
+    """JSON schema of the feed's frames, the same schema with unique field names, and leaf locations.
+
+    Keys that differ only in case (``b``/``B``) are distinct fields of the
+    JSON reader; the second schema renames every field by position so each
+    can be selected without ambiguity.
+    """
+    tree: dict = {}
+    leaves: dict[str, tuple[list[str], list[int]]] = {}
+    for f in feed.fields:
+        if f.name == "symbol" or "[" in f.path:
+            continue
+        segments, depth = _parse_path(f.path)
+        node = tree
+        for seg in segments[:-1]:
+            node = node.setdefault(seg, {})
+        leaf_type = _READ_AS[f.kind]
+        for _ in range(depth):
+            leaf_type = f"array<{leaf_type}>"
+        node.setdefault(segments[-1], leaf_type)
+        indexes = [int(i.rstrip("]")) for i in f.path.split("[")[1:]]
+        leaves[f.name] = (segments, indexes)
+
+    renames: dict[tuple[str, ...], str] = {}
+
+    def ddl(node: dict, prefix: tuple[str, ...], rename: bool) -> str:
+        parts = []
+        for i, (name, child) in enumerate(node.items()):
+            out = f"{name}_{i}" if rename else name
+            renames[prefix + (name,)] = out
+            inner = ddl(child, prefix + (name,), rename) if isinstance(child, dict) else child
+            parts.append(f"`{out}`: {inner}")
+        return "struct<" + ", ".join(parts) + ">"
+
+    original = ddl(tree, (), False)
+    renamed = ddl(tree, (), True)
+    located = {
+        name: ([renames[tuple(segs[: i + 1])] for i in range(len(segs))], idx) for name, (segs, idx) in leaves.items()
+    }
+    return original, renamed, located
+
+
+def raw_record(value: Column, feed: Feed) -> Column:
+    """The feed's fields of a frame as one struct, parsed once (see ``record_columns``)."""
+    original, renamed, _ = _raw_layout(feed)
+    return F.from_json(value, original, {"mode": "PERMISSIVE"}).cast(renamed)
+
+
+def record_columns(raw: Column, doc: Column, data_symbol: Column, feed: Feed) -> list[Column]:
+    """The feed's flat record from its parsed struct (``raw_record``), in the feed's column order.
+
+    ``symbol`` is ``data.s`` taken strictly as a JSON string from the frame's
+    envelope, and book levels (``b[0][0]`` and the like) are read by variant
+    path from ``doc``, so one odd entry further down a side does not blank the
+    first one.  Missing members, JSON null and values of the wrong kind are
+    null in that column only; a number too large for ``int`` is null.
+    """
+    _, _, located = _raw_layout(feed)
+    cols = []
+    for f in feed.fields:
+        if f.name == "symbol":
+            cols.append(data_symbol.alias("symbol"))
+            continue
+        if "[" in f.path:
+            cols.append(json_value(doc, f.path, f.kind).alias(f.name))
+            continue
+        names, _ = located[f.name]
+        c = raw
+        for n in names:
+            c = c[n]
+        if f.kind == "decimal":
+            c = c.try_cast("double")
+        cols.append(c.alias(f.name))
+    return cols
 
 
 def frames_of_channel(frames: DataFrame, channel: str) -> DataFrame:
@@ -32,7 +117,9 @@ def normalize(frames: DataFrame, feed: Feed) -> DataFrame:
     A missing key, a JSON null or a value of the wrong kind gives null in that
     column only; the frame is not dropped here (see ``validate``).
     """
-    return frames_of_channel(frames, feed.channel).select(*record_columns(F.col("_doc"), feed))
+    env = frames_of_channel(frames, feed.channel)
+    parsed = with_columns_once(env, {"_raw": raw_record(F.col("value"), feed)})
+    return parsed.select(*record_columns(F.col("_raw"), F.col("_doc"), F.col("data_symbol"), feed))
 
 
 def cast_numeric(frames: DataFrame) -> DataFrame:

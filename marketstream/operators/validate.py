@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketstream.feeds import FEEDS, Feed
 from marketstream.operators.envelope import with_envelope
-from marketstream.operators.normalize import record_columns
+from marketstream.operators.normalize import raw_record, record_columns
 from marketstream.operators.once import with_columns_once
 
 FRAME_COLUMNS = ["conn_id", "received_at", "value"]
@@ -38,9 +38,13 @@ def with_validation(frames: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataF
     so each frame's JSON paths are read once for its own feed.
     """
     env = with_envelope(frames)
-    doc = F.col("_doc")
+    raws = {f"_raw_{f.name}": F.when(F.col("channel") == f.channel, raw_record(F.col("value"), f)) for f in feeds}
+    env = with_columns_once(env, raws)
     recs = {
-        record_struct_column(f): F.when(F.col("channel") == f.channel, F.struct(*record_columns(doc, f)))
+        record_struct_column(f): F.when(
+            F.col("channel") == f.channel,
+            F.struct(*record_columns(F.col(f"_raw_{f.name}"), F.col("_doc"), F.col("data_symbol"), f)),
+        )
         for f in feeds
     }
     env = with_columns_once(env, recs)
