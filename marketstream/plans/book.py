@@ -10,45 +10,55 @@ from marketstream.functions.json import json_value
 from marketstream.operators.enrich import enriched_columns
 from marketstream.operators.latest import latest_by
 from marketstream.operators.normalize import frames_of_channel, normalize
+from marketstream.operators.once import with_columns_once
 from marketstream.operators.sequence import with_previous
 
 PRICE_TYPE = "decimal(38,18)"
 
 
-def _levels(doc: F.Column, side: str, path: str) -> F.Column:
+def _side_entries(doc: F.Column, path: str) -> F.Column:
+    """Decimal [price, qty] entries of one book side, sorted by price, later entries first per price."""
     entries = F.try_variant_get(doc, path, "array<variant>")
-    return F.transform(
+    parsed = F.transform(
         entries,
         lambda e, i: F.struct(
-            F.lit(side).alias("side"),
-            i.alias("pos"),
             json_value(e, "$[0]", "string").try_cast(PRICE_TYPE).alias("price"),
+            (-i).alias("neg_pos"),
             json_value(e, "$[1]", "string").try_cast(PRICE_TYPE).alias("qty"),
         ),
     )
+    valid = F.filter(parsed, lambda x: x["price"].isNotNull() & x["qty"].isNotNull())
+    return F.coalesce(F.sort_array(valid), F.array().cast(f"array<struct<price:{PRICE_TYPE},neg_pos:int,qty:{PRICE_TYPE}>>"))
+
+
+def _last_per_price(side: str, sorted_column: str) -> F.Column:
+    """The entry that a frame leaves for each price: the last one listed."""
+    entries = F.col(sorted_column)
+    kept = F.filter(entries, lambda x, i: (i == 0) | (F.element_at(entries, i)["price"] != x["price"]))
+    return F.transform(kept, lambda x: F.struct(F.lit(side).alias("side"), x["price"].alias("price"), x["qty"].alias("qty")))
 
 
 def depth_levels(frames: DataFrame) -> DataFrame:
-    """Every [price, qty] entry of every depth update, as level updates.
+    """Every price level a depth update leaves, as (symbol, update id, side, price, qty).
 
     Entries whose two strings are not decimal numbers are skipped.  Prices
-    are exact decimals, so '137.09000000' and '137.09' are one level.
-    ``frame`` identifies the update (equal frames are the same update).
+    are exact decimals, so '137.09000000' and '137.09' are one level; when a
+    frame lists a price twice, its later entry is the one it leaves.  This is
+    settled inside each frame's row, so no shuffle is needed for it.
     """
     env = frames_of_channel(frames, DEPTH.channel)
     doc = F.col("_doc")
-    rows = env.select(
-        json_value(doc, "$.data.s", "string").alias("symbol"),
-        json_value(doc, "$.data.u", "bigint").alias("u"),
-        F.struct(F.xxhash64("conn_id", "received_at", "value"), F.hash("conn_id", "received_at", "value")).alias("frame"),
-        F.concat(
-            F.coalesce(_levels(doc, "bid", "$.data.b"), F.array()),
-            F.coalesce(_levels(doc, "ask", "$.data.a"), F.array()),
-        ).alias("levels"),
+    rows = with_columns_once(
+        env,
+        {
+            "symbol": json_value(doc, "$.data.s", "string"),
+            "u": json_value(doc, "$.data.u", "bigint"),
+            "_bids": _side_entries(doc, "$.data.b"),
+            "_asks": _side_entries(doc, "$.data.a"),
+        },
     ).where(F.col("symbol").isNotNull() & F.col("u").isNotNull())
-    return rows.select("symbol", "u", "frame", F.inline("levels")).where(
-        F.col("price").isNotNull() & F.col("qty").isNotNull()
-    )
+    levels = F.concat(_last_per_price("bid", "_bids"), _last_per_price("ask", "_asks"))
+    return rows.select("symbol", "u", F.inline(levels))
 
 
 def order_book_rebuild(frames: DataFrame) -> DataFrame:
@@ -57,12 +67,10 @@ def order_book_rebuild(frames: DataFrame) -> DataFrame:
     Per (symbol, side, price) the frame with the greatest update id decides;
     within a frame a later entry beats an earlier one; between frames with
     equal update id the greater quantity wins.  Levels with quantity 0 are
-    removed.  Both steps are partial aggregates, so no symbol's updates are
-    gathered in one task.
+    removed.  One partial aggregate, so no symbol's updates are gathered in
+    one task.
     """
-    levels = depth_levels(frames)
-    per_frame = levels.groupBy("symbol", "side", "price", "u", "frame").agg(F.max_by("qty", "pos").alias("qty"))
-    decided = per_frame.groupBy("symbol", "side", "price").agg(F.max(F.struct("u", "qty")).alias("_d"))
+    decided = depth_levels(frames).groupBy("symbol", "side", "price").agg(F.max(F.struct("u", "qty")).alias("_d"))
     return decided.where(F.col("_d.qty") > 0).select(
         "symbol",
         "side",

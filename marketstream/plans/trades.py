@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstream.functions.market import exact_decimal
-from marketstream.functions.time import MS_PER_HOUR, bucket_start, utc_day
+from marketstream.functions.time import MS_PER_MINUTE, bucket_start, utc_day
 from marketstream.plans.dashboards import complete_trades
 
 
@@ -112,7 +112,7 @@ def tick_size_check(trades: DataFrame, pairs: DataFrame) -> DataFrame:
     return flagged.where(F.col("bad_tick") | F.col("bad_step") | F.col("below_min_notional"))
 
 
-def trade_quote_asof(trades: DataFrame, quotes: DataFrame, block_ms: int = MS_PER_HOUR) -> DataFrame:
+def trade_quote_asof(trades: DataFrame, quotes: DataFrame, block_ms: int = MS_PER_MINUTE) -> DataFrame:
     """Attach to each trade the latest quote of its symbol at or before the trade time.
 
     Quotes at the same time are ordered by ``num_trades``, bid and ask (null
