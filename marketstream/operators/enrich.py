@@ -43,9 +43,15 @@ def enrich(records: DataFrame, feed: Feed, keep: list[str] | None = None) -> Dat
     return records.select(*extra, *feed.columns, *derived_columns(feed))
 
 
-def enriched_feed(topic_records: DataFrame, feed: Feed, keep: list[str] | None = None) -> DataFrame:
-    """Records of the feed's topic decoded and enriched: exactly what its index receives."""
-    return enrich(decode_feed(topic_records, feed, keep), feed, keep)
+def enriched_feed(
+    topic_records: DataFrame, feed: Feed, keep: list[str] | None = None, numeric: str = "double"
+) -> DataFrame:
+    """Records of the feed's topic decoded and enriched: exactly what its index receives.
+
+    With ``numeric="float"`` prices and sizes, and the spread and trade value
+    computed from them, are single precision.
+    """
+    return enrich(decode_feed(topic_records, feed, keep, numeric), feed, keep)
 
 
 DERIVED_NAMES = {

@@ -111,15 +111,19 @@ def frames_of_channel(frames: DataFrame, channel: str) -> DataFrame:
     return env.where(F.col("is_json") & (F.col("channel") == channel))
 
 
-def normalize(frames: DataFrame, feed: Feed) -> DataFrame:
+def normalize(frames: DataFrame, feed: Feed, numeric: str = "double") -> DataFrame:
     """One flat record per frame of the feed's channel, repeats kept.
 
     A missing key, a JSON null or a value of the wrong kind gives null in that
-    column only; the frame is not dropped here (see ``validate``).
+    column only; the frame is not dropped here (see ``validate``).  ``numeric``
+    picks double or single precision for prices and sizes.
     """
+    from marketstream.operators.records import numeric_columns
+
     env = frames_of_channel(frames, feed.channel)
     parsed = with_columns_once(env, {"_raw": raw_record(F.col("value"), feed)})
-    return parsed.select(*record_columns(F.col("_raw"), F.col("_doc"), F.col("data_symbol"), feed))
+    cols = record_columns(F.col("_raw"), F.col("_doc"), F.col("data_symbol"), feed)
+    return parsed.select(*numeric_columns(feed, cols, numeric))
 
 
 def cast_numeric(frames: DataFrame) -> DataFrame:

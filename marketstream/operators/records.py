@@ -41,16 +41,30 @@ def decode_records(records: DataFrame) -> DataFrame:
     return records.select(*POSITION_COLUMNS, *cols)
 
 
-def decode_feed(records: DataFrame, feed: Feed, keep: list[str] | None = None) -> DataFrame:
+def numeric_columns(feed: Feed, columns: list[Column], numeric: str = "double") -> list[Column]:
+    """Feed columns with prices and quantities as ``double`` (default) or 32-bit ``float``.
+
+    ``float`` reproduces single-precision feed types, where for example
+    87012.44 - 87012.43 is 0.0078125 rather than 0.01.
+    """
+    if numeric == "double":
+        return columns
+    if numeric != "float":
+        raise ValueError(f"numeric must be 'double' or 'float', not {numeric!r}")
+    kinds = {f.name: f.wire_kind for f in feed.fields}
+    return [c.cast("float").alias(n) if kinds[n] == "double" else c for n, c in zip(feed.columns, columns)]
+
+
+def decode_feed(records: DataFrame, feed: Feed, keep: list[str] | None = None, numeric: str = "double") -> DataFrame:
     """Records of ``feed``'s topic decoded into the feed's columns, in the feed's order.
 
-    ``keep`` names extra input columns (such as the record position) to carry along.
+    ``keep`` names extra input columns (such as the record position) to carry
+    along; ``numeric`` picks double or single precision for prices and sizes.
     """
     rec = decode_value(F.col("value"), feed.wire_schema())
     extra = [F.col(c) for c in (keep or [])]
-    return records.where(F.col("topic") == feed.topic).select(
-        *extra, *[rec[name].alias(name) for name in feed.columns]
-    )
+    cols = numeric_columns(feed, [rec[name].alias(name) for name in feed.columns], numeric)
+    return records.where(F.col("topic") == feed.topic).select(*extra, *cols)
 
 
 def encode_record(feed: Feed) -> Column:

@@ -51,3 +51,18 @@ def test_float_spread_of_sample_quote(spark):
     rows = [("bookTicker_automation", 0, 0, '{"best_bid_price": 87012.43, "best_ask_price": 87012.44}')]
     book = enriched_feed(records_df(spark, rows), BOOK_TICKER).collect()[0]
     assert book.spread == 87012.44 - 87012.43
+
+
+def test_single_precision_mode(spark):
+    rows = [
+        ("bookTicker_automation", 0, 0, '{"update_id": 1, "symbol": "X", "best_bid_price": 87012.43, "best_bid_qty": 1, "best_ask_price": 87012.44, "best_ask_qty": 2}'),
+        ("kline1m_automation", 0, 1, '{"symbol": "X", "open": 100, "close": 125, "high": 130, "low": 95}'),
+    ]
+    recs = records_df(spark, rows)
+    book = enriched_feed(recs, BOOK_TICKER, numeric="float")
+    assert dict(book.dtypes)["best_bid_price"] == "float"
+    assert book.collect()[0].spread == 0.0078125
+    assert enriched_feed(recs, BOOK_TICKER).collect()[0].spread == 0.010000000009313226
+    kline = enriched_feed(recs, KLINE, numeric="float")
+    assert dict(kline.dtypes)["price_change_percent"] == "double"
+    assert kline.collect()[0].price_change_percent == 0.25
