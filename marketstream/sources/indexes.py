@@ -122,7 +122,7 @@ def merge_into_index(spark: SparkSession, docs: DataFrame, path: str, fmt: str =
     else:
         merged = incoming
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    merged.write.format(fmt).partitionBy(*parts).save(staging)
+    merged.hint("rebalance", *parts).write.format(fmt).partitionBy(*parts).save(staging)
     (
         spark.read.format(fmt)
         .load(staging)
@@ -139,10 +139,13 @@ def merge_into_index(spark: SparkSession, docs: DataFrame, path: str, fmt: str =
 def store_by_date(df: DataFrame, path: str, date_column: str = "date", fmt: str = "parquet") -> None:
     """Write rows partitioned by ``date_column``, replacing only the dates present in ``df``.
 
-    Running twice with the same input leaves the same table.
+    Running twice with the same input leaves the same table.  Rows are
+    rebalanced by date before the write, so each date gets a few well-sized
+    files and adaptive execution splits a date that is too large for one task.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", date_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
         .partitionBy(date_column)
