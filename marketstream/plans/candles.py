@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketstream.functions.time import MS_PER_HOUR, MS_PER_MINUTE, bucket_start, utc_day
+from marketstream.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, bucket_start, utc_day
 from marketstream.plans.dashboards import complete_trades
 
 
@@ -68,23 +68,50 @@ def realized_volatility(closed: DataFrame) -> DataFrame:
     return agg.select("symbol", "day", "n_candles", "mean_return", "sum_sq_return", F.sqrt("sum_sq_return").alias("realized_vol"))
 
 
+def candle_positions(rows: DataFrame, order: str = "start_time") -> DataFrame:
+    """``rows`` plus ``pos``, the 0-based position of each row in its symbol's ``order``.
+
+    Positions come from a row number within each (symbol, UTC day) and the
+    running count of earlier days, taken from a per-day summary, so no task
+    holds a symbol's whole history.
+    """
+    rows = rows.withColumn("_day", bucket_start(order, MS_PER_DAY))
+    in_day = Window.partitionBy("symbol", "_day").orderBy(order)
+    rows = rows.withColumn("_in_day", F.row_number().over(in_day) - 1)
+    days = rows.groupBy("symbol", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("symbol", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    return rows.join(days, on=["symbol", "_day"]).select(
+        *[c for c in rows.columns if c not in ("_day", "_in_day")], (F.col("_base") + F.col("_in_day")).cast("long").alias("pos")
+    )
+
+
+# Candles per block of the moving-average window; the previous block's tail is copied in.
+SMA_BLOCK = 1024
+
+
 def candle_moving_average(closed: DataFrame, length: int = 20) -> DataFrame:
     """Simple moving average of the close over each candle and the ``length - 1`` before it.
 
     Candles are ordered per symbol by start time with no gap filling; the
-    average is null until ``length - 1`` candles precede.  The window runs on
-    the candle table (one row per symbol and minute), not on raw trades.
+    average is null until ``length - 1`` candles precede.  The trailing window
+    runs per block of positions, with the last ``length - 1`` candles of the
+    previous block copied in, so each task holds at most one block.
     """
-    rows = closed.where(F.col("close").isNotNull()).select("symbol", "start_time", "close")
-    ordered = Window.partitionBy("symbol").orderBy("start_time")
-    trailing = ordered.rowsBetween(-(length - 1), Window.currentRow)
-    n_before = (F.row_number().over(ordered) - 1).cast("long")
-    return rows.select(
+    rows = candle_positions(closed.where(F.col("close").isNotNull()).select("symbol", "start_time", "close"))
+    block = F.floor(F.col("pos") / SMA_BLOCK)
+    own = rows.withColumn("_block", block).withColumn("_halo", F.lit(False))
+    tail = rows.where(F.pmod(F.col("pos"), F.lit(SMA_BLOCK)) >= SMA_BLOCK - (length - 1)).withColumn(
+        "_block", block + 1
+    ).withColumn("_halo", F.lit(True))
+    trailing = Window.partitionBy("symbol", "_block").orderBy("pos").rowsBetween(-(length - 1), Window.currentRow)
+    both = own.unionByName(tail).withColumn("_avg", F.avg("close").over(trailing))
+    return both.where(~F.col("_halo")).select(
         "symbol",
         "start_time",
         "close",
-        n_before.alias("n_before"),
-        F.when(n_before >= length - 1, F.avg("close").over(trailing)).alias(f"sma_{length}"),
+        F.col("pos").alias("n_before"),
+        F.when(F.col("pos") >= length - 1, F.col("_avg")).alias(f"sma_{length}"),
     )
 
 

@@ -82,8 +82,8 @@ def test_ema_and_sma_match_sequential_definition(spark):
     rows = []
     for sym in ("AAA", "BBB"):
         t = 0
-        for _ in range(400):
-            t += 60_000 * rnd.choice([1, 1, 1, 5, 90])
+        for _ in range(2500):
+            t += 60_000 * rnd.choice([1, 1, 1, 5, 90, 3000])
             rows.append((sym, t, round(rnd.uniform(90, 110), 2)))
     df = spark.createDataFrame(rows, "symbol string, start_time long, close double")
     ema = {(r.symbol, r.start_time): r.ema_20 for r in candle_plans.candle_ema(df).collect()}
@@ -159,3 +159,17 @@ def test_return_correlation_matches_numpy(spark):
         common = sorted(set(xa) & set(xb))
         assert n == len(common)
         assert math.isclose(c, np.corrcoef([xa[t] for t in common], [xb[t] for t in common])[0, 1], rel_tol=1e-9)
+
+
+def test_short_ema_crosses_the_banded_join(spark):
+    rnd = random.Random(9)
+    rows, t = [], 0
+    for _ in range(3000):
+        t += 60_000 * rnd.choice([1, 1, 2, 61])
+        rows.append(("S", t, round(rnd.uniform(1, 1000), 2)))
+    df = spark.createDataFrame(rows, "symbol string, start_time long, close double")
+    got = {r.start_time: r.ema_2 for r in candle_plans.candle_ema(df, periods=2).collect()}
+    alpha, prev = 2 / 3, None
+    for _, t, c in rows:
+        prev = c if prev is None else alpha * c + (1 - alpha) * prev
+        assert math.isclose(got[t], prev, rel_tol=1e-12)
