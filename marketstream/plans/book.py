@@ -88,12 +88,12 @@ def book_top_levels(book: DataFrame, depth: int = 10) -> DataFrame:
     key = F.when(F.col("side") == "bid", -F.col("price")).otherwise(F.col("price"))
     ranked = book.withColumn("level", F.row_number().over(Window.partitionBy("symbol", "side").orderBy(key)))
     top = ranked.where(F.col("level") <= depth)
-    best = top.where(F.col("level") == 1).groupBy("symbol").agg(
-        F.max(F.when(F.col("side") == "bid", F.col("price"))).alias("best_bid"),
-        F.min(F.when(F.col("side") == "ask", F.col("price"))).alias("best_ask"),
-    )
-    crossed = F.coalesce(F.col("best_bid") >= F.col("best_ask"), F.lit(False))
-    return top.join(best, on="symbol", how="left").select(
+    # The best levels are among the at most 2 * depth rows kept per symbol.
+    per_symbol = Window.partitionBy("symbol")
+    best_bid = F.max(F.when(F.col("side") == "bid", F.col("price"))).over(per_symbol)
+    best_ask = F.min(F.when(F.col("side") == "ask", F.col("price"))).over(per_symbol)
+    crossed = F.coalesce(best_bid >= best_ask, F.lit(False))
+    return top.select(
         "symbol", "side", F.col("level").cast("int").alias("level"), "price", "qty", crossed.alias("crossed")
     )
 
