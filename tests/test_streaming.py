@@ -62,3 +62,38 @@ def test_merge_into_index_is_idempotent(spark, scratch):
     merge_into_index(spark, docs, path)
     stored = spark.read.parquet(path).select("doc_id").collect()
     assert len(stored) == 21 and len({r.doc_id for r in stored}) == 21
+
+
+def test_all_streamed_dashboards_equal_batch_over_several_batches(spark, scratch):
+    import os
+
+    from marketstream.feeds import DEPTH, KLINE, TICKER
+    from marketstream.session import load_table
+
+    odd = load_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "topic_records")
+    source = f"{scratch}/records"
+    odd.repartition(5).write.parquet(source)
+    cases = [
+        (TICKER, dashboards.ticker_overview, ["symbol"]),
+        (DEPTH, dashboards.depth_profile, ["symbol", "bucket_start"]),
+        (KLINE, dashboards.candles, ["symbol", "start_time"]),
+        (TRADE, dashboards.trade_flow, ["symbol", "bucket_start"]),
+    ]
+    for feed, build, keys in cases:
+        stream = enriched_feed(stream_topics(spark, source, [feed.topic], max_files_per_trigger=1), feed)
+        agg = build(stream)
+        out = f"{scratch}/{feed.name}"
+        q = start_dashboard_stream(agg, f"{out}/dash", f"{out}/ck", available_now=True)
+        q.awaitTermination()
+        got = read_dashboard(spark, f"{out}/dash", keys, agg.columns).collect()
+        expect = build(enriched_feed(spark.read.parquet(source), feed)).collect()
+        if feed is TRADE or feed is DEPTH:
+            # Sums of doubles may differ in the last bits with the batching order.
+            g = {tuple(r[k] for k in keys): r for r in got}
+            e = {tuple(r[k] for k in keys): r for r in expect}
+            assert set(g) == set(e)
+            for k in e:
+                for a, b in zip(g[k], e[k]):
+                    assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
+        else:
+            assert _sorted(got) == _sorted(expect), feed.name
