@@ -310,6 +310,18 @@ def crossed_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return book.crossed_quotes(_decoded_topics(spark, tables_dir, TICKER, BOOK_TICKER))
 
 
+def book_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import book
+
+    return book.book_imbalance(book.order_book_rebuild(_frames(spark, tables_dir)), _pairs(spark, tables_dir))
+
+
+def kline_late_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import quality
+
+    return quality.kline_late_updates(_feed(spark, tables_dir, KLINE))
+
+
 def unlisted_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     from marketstream.plans import quality
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from marketstream.feeds import FEEDS, Feed, record_fields
 
@@ -22,9 +22,27 @@ def _record_schema() -> StructType:
     return StructType([StructField(n, t, True) for n, t in record_fields()])
 
 
+def _reading_schema(schema: StructType) -> StructType:
+    # Text fields are read as variants so that a number sent for a text field is recognised.
+    return StructType(
+        [StructField(f.name, VariantType() if isinstance(f.dataType, StringType) else f.dataType, True) for f in schema]
+    )
+
+
 def decode_value(value: Column, schema: StructType) -> Column:
-    """Struct decoded from a UTF-8 JSON record (binary or string)."""
-    return F.from_json(value.cast("string"), schema, {"mode": "PERMISSIVE"})
+    """Struct decoded from a UTF-8 JSON record (binary or string), field by field as in ``schema``.
+
+    Text fields must be JSON strings; numbers must be JSON numbers (integers
+    within range for integer fields); booleans must be JSON booleans.
+    """
+    rec = F.from_json(value.cast("string"), _reading_schema(schema), {"mode": "PERMISSIVE"})
+    fields = []
+    for f in schema:
+        c = rec[f.name]
+        if isinstance(f.dataType, StringType):
+            c = F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+        fields.append(c.alias(f.name))
+    return F.when(rec.isNotNull(), F.struct(*fields))
 
 
 def decode_records(records: DataFrame) -> DataFrame:

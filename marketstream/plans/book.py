@@ -153,3 +153,43 @@ def crossed_quotes(decoded: DataFrame) -> DataFrame:
         F.col("best_ask_price").alias("ask"),
         (F.col("best_ask_price") - F.col("best_bid_price")).alias("spread"),
     )
+
+
+def book_imbalance(book: DataFrame, pairs: DataFrame, ticks: int = 10) -> DataFrame:
+    """Bid versus ask quantity near the top of each rebuilt book.
+
+    Per listed symbol (exact match with ``pairs``): the best bid and ask, the
+    quantity resting within ``ticks`` ticks of each (bids at or above best bid
+    - ticks * tick_size, asks at or below best ask + ticks * tick_size), and
+    imbalance = (bid_qty - ask_qty) / (bid_qty + ask_qty).  A symbol with an
+    empty side has null imbalance.  Everything runs on the rebuilt book, one
+    row per price level.
+    """
+    levels = book.join(pairs.select("symbol", "tick_size"), on="symbol", how="inner")
+    per_symbol = Window.partitionBy("symbol")
+    best_bid = F.max(F.when(F.col("side") == "bid", F.col("price"))).over(per_symbol)
+    best_ask = F.min(F.when(F.col("side") == "ask", F.col("price"))).over(per_symbol)
+    band = F.col("tick_size") * F.lit(ticks)
+    scored = levels.select(
+        "symbol", "side", "price", "qty", best_bid.alias("best_bid"), best_ask.alias("best_ask"), band.alias("band")
+    )
+    near = (
+        ((F.col("side") == "bid") & (F.col("price") >= F.col("best_bid") - F.col("band")))
+        | ((F.col("side") == "ask") & (F.col("price") <= F.col("best_ask") + F.col("band")))
+    )
+    agg = scored.groupBy("symbol").agg(
+        F.max("best_bid").alias("best_bid"),
+        F.max("best_ask").alias("best_ask"),
+        F.sum(F.when(near & (F.col("side") == "bid"), F.col("qty")).otherwise(F.lit(0.0))).alias("bid_qty"),
+        F.sum(F.when(near & (F.col("side") == "ask"), F.col("qty")).otherwise(F.lit(0.0))).alias("ask_qty"),
+    )
+    total = F.col("bid_qty") + F.col("ask_qty")
+    both = F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull()
+    return agg.select(
+        "symbol",
+        "best_bid",
+        "best_ask",
+        "bid_qty",
+        "ask_qty",
+        F.when(both & (total > 0), (F.col("bid_qty") - F.col("ask_qty")) / total).alias("imbalance"),
+    )

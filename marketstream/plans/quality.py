@@ -167,3 +167,30 @@ def subscription_streams(watchlist: DataFrame, pairs: DataFrame) -> DataFrame:
     return per_stream.groupBy("stream").agg(
         F.sum("n").alias("n_entries"), F.coalesce(F.max("listed"), F.lit(False)).alias("listed")
     )
+
+
+def kline_late_updates(kline: DataFrame) -> DataFrame:
+    """Candle updates sent after their candle closed, per symbol and UTC day of the candle start.
+
+    A closing update normally arrives just after the minute; updates whose
+    event time is past the candle's close time are counted with their delay,
+    so a dashboard can tell late candles from missing ones.
+    """
+    rows = kline.where(
+        F.col("symbol").isNotNull()
+        & F.col("event_time").isNotNull()
+        & F.col("start_time").isNotNull()
+        & F.col("close_time").isNotNull()
+    )
+    delay = F.try_subtract(F.col("event_time"), F.col("close_time"))
+    late = delay > 0
+    return (
+        rows.select("symbol", utc_day("start_time").alias("day"), "is_closed", delay.alias("delay"), late.alias("late"))
+        .groupBy("symbol", "day")
+        .agg(
+            F.count(F.lit(1)).alias("n_updates"),
+            F.count(F.when(F.col("late"), 1)).alias("n_after_close"),
+            F.count(F.when(F.col("late") & (F.col("is_closed") == F.lit(True)), 1)).alias("n_closed_late"),
+            F.max(F.when(F.col("late"), F.col("delay"))).alias("max_delay_ms"),
+        )
+    )

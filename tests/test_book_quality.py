@@ -145,3 +145,16 @@ def test_distinct_trade_ids_within_error(spark):
     got = quality.distinct_trade_ids_approx(frames_df(spark, values)).collect()[0]
     exact = len(set(ids))
     assert got.n_frames == 5000 and abs(got.approx_ids - exact) <= 0.05 * exact
+
+
+def test_book_imbalance(spark):
+    book_rows = spark.createDataFrame(
+        [("S", "bid", 10.0, 2.0, 1), ("S", "bid", 9.95, 1.0, 1), ("S", "bid", 9.0, 50.0, 1),
+         ("S", "ask", 10.05, 1.0, 1), ("S", "ask", 10.2, 7.0, 1), ("T", "bid", 1.0, 1.0, 1), ("U", "ask", 1.0, 1.0, 1)],
+        "symbol string, side string, price double, qty double, last_update_id long",
+    )
+    pairs = spark.createDataFrame([("S", 0.01), ("T", 0.01)], "symbol string, tick_size double")
+    got = {r.symbol: tuple(r) for r in book.book_imbalance(book_rows, pairs).collect()}
+    assert got["S"] == ("S", 10.0, 10.05, 3.0, 1.0, 0.5)
+    assert got["T"] == ("T", 1.0, None, 1.0, 0.0, None)
+    assert "U" not in got

@@ -15,6 +15,7 @@ def test_decode_records_field_rules(spark):
         ("depth_automation", 1, 3, '{"symbol": "SOL'),
         ("kline1m_automation", 1, 4, None),
         ("bookTicker_automation", 2, 5, '[1, 2]'),
+        ("trade_automation", 2, 6, '{"symbol": 12, "price": 1.5}'),
     ]
     got = {r.offset: r for r in decode_records(records_df(spark, rows)).collect()}
     t = got[1]
@@ -22,6 +23,7 @@ def test_decode_records_field_rules(spark):
     assert t.open is None and t.event_time is None
     k = got[2]
     assert (k.symbol, k.num_trades, k.event_time, k.best_bid_price) == ("ethusdt", None, None, 1.0)
+    assert (got[6].symbol, got[6].price) == (None, 1.5)
     for off in (3, 4, 5):
         row = got[off].asDict()
         assert all(row[c] is None for c in row if c not in ("topic", "partition", "offset"))
