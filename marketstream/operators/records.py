@@ -40,7 +40,8 @@ def decode_value(value: Column, schema: StructType) -> Column:
     for f in schema:
         c = rec[f.name]
         if isinstance(f.dataType, StringType):
-            c = F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+            # Only a JSON string serialises with a leading quote.
+            c = F.when(F.to_json(c).startswith('"'), F.try_variant_get(c, "$", "string"))
         fields.append(c.alias(f.name))
     return F.when(rec.isNotNull(), F.struct(*fields))
 
