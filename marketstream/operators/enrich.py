@@ -9,7 +9,6 @@ time texts.  One ``select`` per feed, no shuffle, batch or stream alike.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from marketstream.feeds import BOOK_TICKER, DEPTH, KLINE, TICKER, TRADE, Feed
 from marketstream.functions.market import candle_range, candle_return, spread, trade_value

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from marketstream.functions.json import json_value, parse_frame
 from marketstream.functions.market import candle_range, candle_return, spread, trade_value
 from marketstream.functions.time import bucket_start, epoch_ms_to_iso, utc_day

@@ -26,7 +26,6 @@ def test_no_python_udfs(spark, name):
 
 @pytest.mark.parametrize("name", ["trade_enrich", "ticker_enrich", "depth_enrich", "book_ticker_enrich", "kline_enrich", "decode_records"])
 def test_enrichment_has_no_shuffle_of_its_own(spark, name):
-    from marketstream.session import load_table
     from marketstream.operators.enrich import enriched_feed
     from marketstream.feeds import FEEDS
 
