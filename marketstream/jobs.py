@@ -214,6 +214,13 @@ def candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candle_plans.candles_from_trades(trades)
 
 
+def trade_candle_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketstream.plans import candles as candle_plans
+
+    trades = records.decode_feed(_records(spark, tables_dir), TRADE, keep=["partition", "offset"])
+    return candle_plans.trade_candle_reconciliation(trades, _closed(spark, tables_dir))
+
+
 def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from marketstream.plans import candles as candle_plans
 

@@ -216,3 +216,40 @@ def return_correlation(closed: DataFrame) -> DataFrame:
     return pairs.join(matched, on=["day", "symbol_a", "symbol_b"], how="left").select(
         "day", "symbol_a", "symbol_b", n.alias("n_minutes"), corr.alias("corr")
     )
+
+
+def trade_candle_reconciliation(trades: DataFrame, closed: DataFrame) -> DataFrame:
+    """Candles built from trades against the feed's own finished candles, per symbol and minute.
+
+    ``trades`` are decoded trade records with ``partition`` and ``offset``;
+    ``closed`` are the latest closed candle updates.  Every (symbol, minute)
+    present on either side gives one row with where it was seen and the
+    differences built minus feed of open, high, low, close, volume and trade
+    count (null when a side is missing).  Both sides are one row per key, so
+    the full outer join is one to one.
+    """
+    built = candles_from_trades(trades)
+    feed = closed.select(
+        "symbol",
+        "start_time",
+        F.col("open").alias("feed_open"),
+        F.col("high").alias("feed_high"),
+        F.col("low").alias("feed_low"),
+        F.col("close").alias("feed_close"),
+        F.col("volume").alias("feed_volume"),
+        F.col("num_trades").cast("long").alias("feed_trades"),
+        F.lit(True).alias("in_candles"),
+    )
+    joined = built.withColumn("in_trades", F.lit(True)).join(feed, on=["symbol", "start_time"], how="full")
+    return joined.select(
+        "symbol",
+        "start_time",
+        F.coalesce(F.col("in_trades"), F.lit(False)).alias("in_trades"),
+        F.coalesce(F.col("in_candles"), F.lit(False)).alias("in_candles"),
+        (F.col("open") - F.col("feed_open")).alias("open_diff"),
+        (F.col("high") - F.col("feed_high")).alias("high_diff"),
+        (F.col("low") - F.col("feed_low")).alias("low_diff"),
+        (F.col("close") - F.col("feed_close")).alias("close_diff"),
+        (F.col("volume") - F.col("feed_volume")).alias("volume_diff"),
+        (F.col("n_trades") - F.col("feed_trades")).alias("trades_diff"),
+    )

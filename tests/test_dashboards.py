@@ -173,3 +173,19 @@ def test_short_ema_crosses_the_banded_join(spark):
     for _, t, c in rows:
         prev = c if prev is None else alpha * c + (1 - alpha) * prev
         assert math.isclose(got[t], prev, rel_tol=1e-12)
+
+
+def test_trade_candle_reconciliation(spark):
+    trades_rows = spark.createDataFrame(
+        [("S", 10.0, 1.0, 60_000, False, 0, 1), ("S", 12.0, 2.0, 60_500, True, 0, 2), ("S", 11.0, 1.0, 61_000, False, 1, 1),
+         ("S", 5.0, 1.0, 180_000, True, 0, 3)],
+        "symbol string, price double, quantity double, trade_time long, buyer_is_maker boolean, partition int, offset long",
+    )
+    closed = spark.createDataFrame(
+        [("S", 60_000, 10.0, 12.5, 9.0, 11.0, 4.0, 3), ("S", 120_000, 1.0, 1.0, 1.0, 1.0, 1.0, 1)],
+        "symbol string, start_time long, open double, high double, low double, close double, volume double, num_trades int",
+    )
+    got = {r.start_time: tuple(r)[2:] for r in candle_plans.trade_candle_reconciliation(trades_rows, closed).collect()}
+    assert got[60_000] == (True, True, 0.0, -0.5, 1.0, 0.0, 0.0, 0)
+    assert got[120_000] == (False, True, None, None, None, None, None, None)
+    assert got[180_000] == (True, False, None, None, None, None, None, None)
