@@ -10,15 +10,29 @@ back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstream.feeds import BOOK_TICKER, DEPTH, FEEDS, KLINE, TICKER, TRADE
+from marketstream.functions.market import candle_range as range_of
+from marketstream.functions.market import candle_return as return_of
+from marketstream.functions.market import spread as spread_of
+from marketstream.functions.market import trade_value as value_of
+from marketstream.functions.time import epoch_ms, utc_day
 from marketstream.functions.time import epoch_ms_to_iso as iso_text
 from marketstream.operators import envelope, filters, normalize, records, validate
 from marketstream.operators.enrich import enriched_feed
-from marketstream.plans import dashboards
-from marketstream.session import load_table
+from marketstream.plans import book, capture, dashboards, quality
+from marketstream.plans import candles as candle_plans
+from marketstream.plans import trades as trade_plans
+from marketstream.session import load_table, run_folder
+from marketstream.sources.frames import stream_frames
+from marketstream.sources.indexes import append_to_index, document_id, merge_into_index, read_index, store_by_date
+from marketstream.sources.topics import SCAN_COLUMNS, publish_records, read_published, stream_topics
+from marketstream.streaming.dashboards import read_dashboard, start_dashboard_stream
+from marketstream.streaming.feeds import await_all, run_feeds_to_indexes, start_feed_to_index
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,29 +116,21 @@ def _decoded_topics(spark: SparkSession, tables_dir: str, *feeds) -> DataFrame:
 
 
 def spread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.functions.market import spread as spread_of
-
     d = _decoded_topics(spark, tables_dir, TICKER, BOOK_TICKER)
     return d.select(*records.POSITION_COLUMNS, "best_bid_price", "best_ask_price", spread_of().alias("spread"))
 
 
 def trade_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.functions.market import trade_value as value_of
-
     d = _decoded_topics(spark, tables_dir, TRADE)
     return d.select(*records.POSITION_COLUMNS, "price", "quantity", value_of().alias("trade_value"))
 
 
 def candle_return(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.functions.market import candle_return as return_of
-
     d = _decoded_topics(spark, tables_dir, KLINE)
     return d.select(*records.POSITION_COLUMNS, "open", "close", return_of().alias("price_change_percent"))
 
 
 def candle_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.functions.market import candle_range as range_of
-
     d = _decoded_topics(spark, tables_dir, KLINE)
     return d.select(*records.POSITION_COLUMNS, "high", "low", range_of().alias("volatility"))
 
@@ -208,172 +214,116 @@ def _closed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import candles as candle_plans
-
     trades = records.decode_feed(_records(spark, tables_dir), TRADE, keep=["partition", "offset"])
     return candle_plans.candles_from_trades(trades)
 
 
 def trade_candle_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import candles as candle_plans
-
     trades = records.decode_feed(_records(spark, tables_dir), TRADE, keep=["partition", "offset"])
     return candle_plans.trade_candle_reconciliation(trades, _closed(spark, tables_dir))
 
 
 def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import candles as candle_plans
-
     return candle_plans.hourly_candles(_closed(spark, tables_dir))
 
 
 def realized_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import candles as candle_plans
-
     return candle_plans.realized_volatility(_closed(spark, tables_dir))
 
 
 def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import candles as candle_plans
-
     return candle_plans.return_correlation(_closed(spark, tables_dir))
 
 
 def candle_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import candles as candle_plans
-
     return candle_plans.candle_moving_average(_closed(spark, tables_dir))
 
 
 def candle_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import candles as candle_plans
-
     return candle_plans.candle_ema(_closed(spark, tables_dir))
 
 
 def largest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import trades as trade_plans
-
     return trade_plans.largest_trades(_feed(spark, tables_dir, TRADE))
 
 
 def volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import trades as trade_plans
-
     return trade_plans.volume_profile(_feed(spark, tables_dir, TRADE), _pairs(spark, tables_dir))
 
 
 def quote_asset_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import trades as trade_plans
-
     return trade_plans.quote_asset_turnover(_feed(spark, tables_dir, TRADE), _pairs(spark, tables_dir))
 
 
 def trade_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import trades as trade_plans
-
     return trade_plans.trade_size_quantiles(_feed(spark, tables_dir, TRADE))
 
 
 def tick_size_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import trades as trade_plans
-
     return trade_plans.tick_size_check(_feed(spark, tables_dir, TRADE), _pairs(spark, tables_dir))
 
 
 def trade_quote_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import trades as trade_plans
-
     return trade_plans.trade_quote_asof(_feed(spark, tables_dir, TRADE), _feed(spark, tables_dir, TICKER))
 
 
 def order_book_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import book
-
     return book.order_book_rebuild(_frames(spark, tables_dir))
 
 
 def book_top_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import book
-
     return book.book_top_levels(book.order_book_rebuild(_frames(spark, tables_dir)))
 
 
 def latest_book_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import book
-
     return book.latest_book_quote(_feed(spark, tables_dir, BOOK_TICKER))
 
 
 def depth_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import book
-
     return book.depth_sequence_gaps(_frames(spark, tables_dir))
 
 
 def crossed_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import book
-
     return book.crossed_quotes(_decoded_topics(spark, tables_dir, TICKER, BOOK_TICKER))
 
 
 def book_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import book
-
     return book.book_imbalance(book.order_book_rebuild(_frames(spark, tables_dir)), _pairs(spark, tables_dir))
 
 
 def kline_late_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import quality
-
     return quality.kline_late_updates(_feed(spark, tables_dir, KLINE))
 
 
 def unlisted_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import quality
-
     return quality.unlisted_symbols(_frames(spark, tables_dir), _pairs(spark, tables_dir))
 
 
 def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import quality
-
     return quality.feed_latency(_frames(spark, tables_dir))
 
 
 def capture_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import quality
-
     return quality.capture_coverage(_frames(spark, tables_dir))
 
 
 def capture_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import quality
-
     return quality.capture_gaps(_frames(spark, tables_dir))
 
 
 def duplicate_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import quality
-
     return quality.duplicate_frames(_frames(spark, tables_dir))
 
 
 def topic_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import quality
-
     return quality.topic_replays(_records(spark, tables_dir))
 
 
 def distinct_trade_ids_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import quality
-
     return quality.distinct_trade_ids_approx(_frames(spark, tables_dir))
 
 
 def subscription_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import quality
-
     return quality.subscription_streams(load_table(spark, tables_dir, "watchlist"), _pairs(spark, tables_dir))
 
 
@@ -381,8 +331,6 @@ def subscription_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _capture(spark: SparkSession, tables_dir: str, feeds) -> str:
-    from marketstream.plans import capture
-    from marketstream.session import run_folder
 
     target = run_folder(spark, "capture")
     capture.run_capture(spark, _frames(spark, tables_dir), target, feeds)
@@ -390,7 +338,6 @@ def _capture(spark: SparkSession, tables_dir: str, feeds) -> str:
 
 
 def _capture_feed(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
-    from marketstream.plans import capture
 
     return capture.captured_records(spark, _capture(spark, tables_dir, [feed]), feed)
 
@@ -416,16 +363,12 @@ def kline_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capture_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.plans import capture
-
     target = _capture(spark, tables_dir, FEEDS)
     return capture.read_all_topics(spark, target).select("topic", F.col("value").cast("string").alias("value"))
 
 
 def hourly_trade_flow_from_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trade frames to hourly buy volume, sell volume and VWAP, through the trade topic."""
-    from marketstream.plans import capture
-
     target = _capture(spark, tables_dir, [TRADE])
     trades = capture.read_topic_folder(spark, target, TRADE.topic)
     return dashboards.trade_flow(enriched_feed(trades, TRADE))
@@ -435,16 +378,12 @@ def hourly_trade_flow_from_frames(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _stream_records(spark: SparkSession, tables_dir: str, topics=None) -> DataFrame:
-    from marketstream.sources.topics import stream_topics
 
     return stream_topics(spark, tables_dir, topics=topics, file_glob="topic_records.parquet")
 
 
 def frame_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured frames read as a stream and handed on unchanged into a frame folder."""
-    from marketstream.session import run_folder
-    from marketstream.sources.frames import stream_frames
-
     run = run_folder(spark, "frame_scan")
     q = (
         stream_frames(spark, tables_dir, file_glob="ws_frames.parquet")
@@ -459,9 +398,6 @@ def frame_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed topics read as a stream, every record handed on with its position."""
-    from marketstream.session import run_folder
-    from marketstream.sources.topics import SCAN_COLUMNS
-
     run = run_folder(spark, "topic_scan")
     q = (
         _stream_records(spark, tables_dir, [f.topic for f in FEEDS])
@@ -476,18 +412,12 @@ def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marketstream.session import run_folder
-    from marketstream.sources.topics import publish_records, read_published
-
     target = run_folder(spark, "topics")
     publish_records(_records(spark, tables_dir), target)
     return read_published(spark, target)
 
 
 def _stream_job(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
-    from marketstream.session import run_folder
-    from marketstream.sources.indexes import read_index
-    from marketstream.streaming.feeds import await_all, start_feed_to_index
 
     run = run_folder(spark, f"{feed.name}_stream")
     q = start_feed_to_index(
@@ -519,11 +449,7 @@ def kline_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five topic-to-index streams in one session; one summary row per index."""
-    from functools import reduce
 
-    from marketstream.session import run_folder
-    from marketstream.sources.indexes import read_index
-    from marketstream.streaming.feeds import run_feeds_to_indexes
 
     run = run_folder(spark, "all_feeds")
     run_feeds_to_indexes(
@@ -542,10 +468,7 @@ def stream_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched rows of the five feeds appended to their indexes; one summary row per index."""
-    from functools import reduce
 
-    from marketstream.session import run_folder
-    from marketstream.sources.indexes import append_to_index, read_index
 
     root = run_folder(spark, "indexes")
     recs = _records(spark, tables_dir)
@@ -564,9 +487,6 @@ def index_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idempotent_index_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic record merged into an index under ``<topic>/<partition>/<offset>``."""
-    from marketstream.session import run_folder
-    from marketstream.sources.indexes import document_id, merge_into_index
-
     path = f"{run_folder(spark, 'record_index')}/records"
     decoded = records.decode_records(_records(spark, tables_dir))
     docs = decoded.select(document_id().alias("doc_id"), "topic", "partition", "offset", "symbol")
@@ -576,11 +496,7 @@ def idempotent_index_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_store_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five enriched feeds stored by UTC date; one row per stored (feed, date)."""
-    from functools import reduce
 
-    from marketstream.functions.time import epoch_ms, utc_day
-    from marketstream.session import run_folder
-    from marketstream.sources.indexes import store_by_date
 
     root = run_folder(spark, "feed_store")
     recs = _records(spark, tables_dir)
@@ -596,8 +512,6 @@ def feed_store_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dashboard_stream(spark: SparkSession, tables_dir: str, feed, build, keys, job: str) -> DataFrame:
-    from marketstream.session import run_folder
-    from marketstream.streaming.dashboards import read_dashboard, start_dashboard_stream
 
     run = run_folder(spark, job)
     agg = build(enriched_feed(_stream_records(spark, tables_dir, [feed.topic]), feed))
