@@ -12,13 +12,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstream.feeds import KLINE, TICKER
-from marketstream.functions.time import MS_PER_HOUR, bucket_start
+from marketstream.functions.time import MAX_RENDERABLE_MS, MIN_RENDERABLE_MS, MS_PER_HOUR, MS_PER_MINUTE, bucket_start
 from marketstream.operators.enrich import enriched_columns
 from marketstream.operators.latest import latest_by
 
 TRADE_KEYS = ["symbol", "price", "quantity", "trade_time", "buyer_is_maker"]
 
 
+def _time_key(rows: DataFrame, time_col: str, bucket_ms: int, late_ms: int | None, name: str):
+    """Rows and the grouping column for fixed time buckets of ``time_col`` (epoch ms).
+
+    Without ``late_ms`` the bucket is plain integer arithmetic and no record is
+    ever dropped.  With ``late_ms`` the rows carry an event-time watermark that
+    trails the newest event by ``late_ms`` and the bucket is an event-time
+    window, so a stream drops state (and records) for buckets older than the
+    watermark; on a batch the watermark does nothing.
+    """
+    if late_ms is None:
+        return rows.withColumn(name, bucket_start(time_col, bucket_ms)), F.col(name)
+    ts = rows.where(F.col(time_col).between(MIN_RENDERABLE_MS, MAX_RENDERABLE_MS)).withColumn(
+        "_event_ts", F.timestamp_millis(F.col(time_col))
+    )
+    ts = ts.withWatermark("_event_ts", f"{late_ms} milliseconds")
+    return ts, F.window("_event_ts", f"{bucket_ms} milliseconds").alias("_window")
+
+
+def _bucket_out(name: str, late_ms: int | None) -> F.Column:
+    if late_ms is None:
+        return F.col(name)
+    return F.unix_millis(F.col("_window.start")).alias(name)
+
+
 def complete_trades(trades: DataFrame) -> DataFrame:
     """Trades with symbol, price, quantity, trade time and side all known."""
     cond = None
@@ -38,17 +62,25 @@ def ticker_overview(ticker: DataFrame) -> DataFrame:
     return latest_by(rows, ["symbol"], ["event_time", "num_trades"], enriched_columns(TICKER))
 
 
-def candles(kline: DataFrame, closed_only: bool = False) -> DataFrame:
+def candles(kline: DataFrame, closed_only: bool = False, late_ms: int | None = None) -> DataFrame:
     """Latest update of every one-minute candle, one row per (symbol, start_time).
 
     Latest means greatest ``event_time``, then closed over open, then the
     other columns; out-of-order updates change nothing.  With
-    ``closed_only`` only closed updates are considered.
+    ``closed_only`` only closed updates are considered.  ``late_ms`` bounds
+    streaming state with a watermark on the candle start (see ``_time_key``).
     """
     rows = kline.where(F.col("symbol").isNotNull() & F.col("start_time").isNotNull())
     if closed_only:
         rows = rows.where(F.col("is_closed") == F.lit(True))
-    return latest_by(rows, ["symbol", "start_time"], ["event_time", "is_closed"], enriched_columns(KLINE))
+    columns = enriched_columns(KLINE)
+    if late_ms is None:
+        return latest_by(rows, ["symbol", "start_time"], ["event_time", "is_closed"], columns)
+    rows, key = _time_key(rows, "start_time", MS_PER_MINUTE, late_ms, "_minute")
+    rest = [c for c in columns if c not in ("symbol", "start_time", "event_time", "is_closed")]
+    packed = F.struct("event_time", "is_closed", *rest, "start_time")
+    agg = rows.groupBy("symbol", key).agg(F.max(packed).alias("_latest"))
+    return agg.select(*[F.col("symbol") if c == "symbol" else F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
 def closed_candles(kline: DataFrame) -> DataFrame:
@@ -56,17 +88,18 @@ def closed_candles(kline: DataFrame) -> DataFrame:
     return candles(kline, closed_only=True)
 
 
-def depth_profile(depth: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+def depth_profile(depth: DataFrame, bucket_ms: int = MS_PER_HOUR, late_ms: int | None = None) -> DataFrame:
     """Per symbol and time bucket: update count, mean first-level quantities and the last prices.
 
     The last prices come from the update with the highest ``last_update_id``,
-    then ``event_time``, then bid and ask price.
+    then ``event_time``, then bid and ask price.  ``late_ms`` bounds streaming
+    state with an event-time watermark (see ``_time_key``).
     """
     rows = depth.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
     last = F.max(F.struct("last_update_id", "event_time", "best_bid_price", "best_ask_price"))
+    rows, key = _time_key(rows, "event_time", bucket_ms, late_ms, "bucket_start")
     return (
-        rows.withColumn("bucket_start", bucket_start("event_time", bucket_ms))
-        .groupBy("symbol", "bucket_start")
+        rows.groupBy("symbol", key)
         .agg(
             F.count(F.lit(1)).alias("n_updates"),
             F.avg("best_bid_qty").alias("avg_bid_qty"),
@@ -75,7 +108,7 @@ def depth_profile(depth: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
         )
         .select(
             "symbol",
-            "bucket_start",
+            _bucket_out("bucket_start", late_ms),
             "n_updates",
             "avg_bid_qty",
             "avg_ask_qty",
@@ -85,17 +118,18 @@ def depth_profile(depth: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     )
 
 
-def trade_flow(trades: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+def trade_flow(trades: DataFrame, bucket_ms: int = MS_PER_HOUR, late_ms: int | None = None) -> DataFrame:
     """Per symbol and time bucket: trades, buy and sell quantity, net quantity, notional and VWAP.
 
     A trade is a buy when the buyer is not the maker.  Re-sent copies count as
     trades; VWAP is notional over total quantity, null when that is zero.
+    ``late_ms`` bounds streaming state with an event-time watermark (see ``_time_key``).
     """
     rows = complete_trades(trades)
     buy = F.col("buyer_is_maker") == F.lit(False)
+    rows, key = _time_key(rows, "trade_time", bucket_ms, late_ms, "bucket_start")
     agg = (
-        rows.withColumn("bucket_start", bucket_start("trade_time", bucket_ms))
-        .groupBy("symbol", "bucket_start")
+        rows.groupBy("symbol", key)
         .agg(
             F.count(F.lit(1)).alias("n_trades"),
             F.sum(F.when(buy, F.col("quantity")).otherwise(F.lit(0.0))).alias("buy_qty"),
@@ -106,7 +140,7 @@ def trade_flow(trades: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     total = F.col("buy_qty") + F.col("sell_qty")
     return agg.select(
         "symbol",
-        "bucket_start",
+        _bucket_out("bucket_start", late_ms),
         "n_trades",
         "buy_qty",
         "sell_qty",

@@ -97,3 +97,29 @@ def test_all_streamed_dashboards_equal_batch_over_several_batches(spark, scratch
                     assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
         else:
             assert _sorted(got) == _sorted(expect), feed.name
+
+
+def test_watermarked_dashboards_equal_batch_when_nothing_is_late(spark, scratch):
+    from marketstream.feeds import KLINE
+
+    source = f"{scratch}/source"
+    records_df(spark, _trades(40)).write.parquet(source)
+    kline_rows = []
+    for i in range(30):
+        start = (i // 3) * 60_000
+        body = f'{{"symbol": "K", "event_time": {start + 1000 * (i % 3)}, "start_time": {start}, "close_time": {start + 59_999}, "open": 1, "close": {i}, "high": 2, "low": 0.5, "volume": 1, "num_trades": 1, "taker_buy_quote_volume": 1, "is_closed": {"true" if i % 3 == 2 else "false"}}}'
+        kline_rows.append(("kline1m_automation", 0, 100 + i, body))
+    records_df(spark, kline_rows).write.mode("append").parquet(source)
+    day = 86_400_000
+    for feed, build, keys in (
+        (TRADE, lambda df: dashboards.trade_flow(df, late_ms=day), ["symbol", "bucket_start"]),
+        (KLINE, lambda df: dashboards.candles(df, late_ms=day), ["symbol", "start_time"]),
+    ):
+        agg = build(enriched_feed(stream_topics(spark, source, [feed.topic]), feed))
+        out = f"{scratch}/{feed.name}"
+        q = start_dashboard_stream(agg, f"{out}/dash", f"{out}/ck", available_now=True)
+        q.awaitTermination()
+        got = read_dashboard(spark, f"{out}/dash", keys, agg.columns).collect()
+        plain = dashboards.trade_flow if feed is TRADE else dashboards.candles
+        expect = plain(enriched_feed(spark.read.parquet(source), feed)).collect()
+        assert _sorted(got) == _sorted(expect), feed.name
