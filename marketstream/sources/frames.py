@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 FRAME_SCHEMA = StructType(
@@ -35,3 +36,17 @@ def stream_frames(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def frames_from_records(records: DataFrame) -> DataFrame:
+    """Frames carried on a raw-frame topic, batch or stream, as captured frames.
+
+    ``conn_id`` names the topic and partition the frame came from,
+    ``received_at`` is the record timestamp and ``value`` the UTF-8 frame
+    text, so every frame operator runs on a queue of raw frames as well.
+    """
+    return records.select(
+        F.concat_ws("-", F.col("topic"), F.col("partition").cast("string")).alias("conn_id"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("value"),
+    )

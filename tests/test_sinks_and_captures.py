@@ -88,3 +88,22 @@ def test_capture_coverage_matches_brute_force(spark):
             e[3].add(sym)
     got = {r.conn_id: (r.n_frames, r.n_in_window, r.n_rejected, r.n_symbols) for r in quality.capture_coverage(frames).collect()}
     assert got == {c: (a, b, d, len(s)) for c, (a, b, d, s) in expect.items()}
+
+
+def test_frames_from_a_raw_frame_topic(spark):
+    from marketstream.operators import validate
+    from marketstream.sources.frames import frames_from_records
+
+    text = _trade("btcusdt")
+    recs = records_df(spark, [("raw_frames", 3, 0, text), ("raw_frames", 3, 1, "ping")])
+    frames = frames_from_records(recs)
+    assert [tuple(r) for r in frames.select("conn_id", "value").collect()] == [("raw_frames-3", text), ("raw_frames-3", "ping")]
+    assert validate.drop_bad_frames(frames).count() == 1
+
+
+def test_command_line_runs_a_job(spark, scratch, tables_root):
+    from marketstream.__main__ import job_names, main
+
+    assert "trade_flow" in job_names() and "_frames" not in job_names()
+    main(["trade_flow", os.path.join(tables_root, "sf0.001"), f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").columns[:2] == ["symbol", "bucket_start"]
