@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL on the sf0.01 tables."""
+"""Jobs against their DuckDB reference SQL on the sf0.01 tables and on the odd tables."""
 
 import datetime as dt
 import math
@@ -13,9 +13,9 @@ from marketstream.sql import reference_sql
 TABLES = ["ws_frames", "topic_records", "pairs", "watchlist"]
 
 
-@pytest.fixture(scope="module")
-def duck():
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
