@@ -189,3 +189,28 @@ def test_trade_candle_reconciliation(spark):
     assert got[60_000] == (True, True, 0.0, -0.5, 1.0, 0.0, 0.0, 0)
     assert got[120_000] == (False, True, None, None, None, None, None, None)
     assert got[180_000] == (True, False, None, None, None, None, None, None)
+
+
+def test_results_do_not_depend_on_order_or_partitioning(spark):
+    recs = _odd(spark)
+    one = recs.repartition(1)
+    many = recs.orderBy(F.rand(3)).repartition(7)
+    for feed, build in ((TICKER, dashboards.ticker_overview), (KLINE, dashboards.candles), (TRADE, dashboards.trade_flow)):
+        rows_a = build(enriched_feed(one, feed)).collect()
+        rows_b = build(enriched_feed(many, feed)).collect()
+        if feed is TRADE:
+            # Double sums may differ in the last bits with the summation order.
+            ka = {(r.symbol, r.bucket_start): r for r in rows_a}
+            kb = {(r.symbol, r.bucket_start): r for r in rows_b}
+            assert set(ka) == set(kb)
+            for k in ka:
+                for x, y in zip(ka[k], kb[k]):
+                    assert x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+            continue
+        assert sorted(map(str, rows_a)) == sorted(map(str, rows_b))
+    frames = load_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "ws_frames")
+    from marketstream.plans import book
+
+    a = sorted(map(str, book.order_book_rebuild(frames.repartition(1)).collect()))
+    b = sorted(map(str, book.order_book_rebuild(frames.orderBy(F.rand(5)).repartition(9)).collect()))
+    assert a == b

@@ -149,3 +149,12 @@ def test_cast_numeric_texts(spark):
     rows = normalize.cast_numeric(frames).collect()
     assert tuple(rows[0]) == ("2300.50000000", "0.25000000", 2300.5, 0.25)
     assert tuple(rows[1]) == ("2300.5", "", 2300.5, None)
+
+
+def test_golden_rows_hold_in_single_precision(spark):
+    # The golden values are exact in binary, so both numeric modes give them.
+    for frame, feed in ((TRADE_FRAME, TRADE), (TICKER_FRAME, TICKER), (DEPTH_FRAME, DEPTH), (BOOK_FRAME, BOOK_TICKER), (KLINE_FRAME, KLINE)):
+        single = normalize.normalize(frames_df(spark, [frame]), feed, numeric="float")
+        double = normalize.normalize(frames_df(spark, [frame]), feed)
+        assert [list(r) for r in single.collect()] == [list(r) for r in double.collect()]
+        assert all(t != "double" for _, t in single.dtypes)
