@@ -72,8 +72,12 @@ def stream_topics(
     """Topic records as a stream; gaps in offsets are not an error.
 
     With ``fmt="kafka"`` the topics are subscribed directly and lost offsets
-    are tolerated; with a file format, new files in ``path`` are new records
-    and the filter on ``topic`` is pushed into the scan.
+    are tolerated.  Like any queue reader, a first run starts at the end of
+    the topic unless ``options`` sets ``startingOffsets`` (for example
+    ``earliest``); ``maxOffsetsPerTrigger`` in ``options`` caps a micro-batch.
+    With a file format, new files in ``path`` are new records, the filter on
+    ``topic`` is pushed into the scan and ``max_files_per_trigger`` caps a
+    micro-batch.
     """
     topics = list(topics) if topics else None
     if fmt == "kafka":
