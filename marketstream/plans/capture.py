@@ -29,6 +29,11 @@ from marketstream.operators.validate import record_struct_column, with_validatio
 QUARANTINE = "quarantine"
 ROUTE = "route"
 
+# Layout of a capture folder: one partition per route (topic or quarantine).
+CAPTURE_SCHEMA = (
+    "value binary, conn_id string, received_at timestamp, frame string, reason string, field string, route string"
+)
+
 
 def captured_frames(
     frames: DataFrame,
@@ -75,20 +80,24 @@ def write_capture(captured: DataFrame, target: str) -> None:
     out.write.mode("append").partitionBy(ROUTE).parquet(target)
 
 
+def _read_capture(spark: SparkSession, target: str) -> DataFrame:
+    # The schema is given, so a capture without any row of a route still reads as empty.
+    return spark.read.schema(CAPTURE_SCHEMA).parquet(target)
+
+
 def read_topic_folder(spark: SparkSession, target: str, topic: str) -> DataFrame:
-    """Records written to one topic's folder: ``topic`` and ``value``."""
-    return spark.read.parquet(f"{target.rstrip('/')}/{ROUTE}={topic}").select(F.lit(topic).alias("topic"), "value")
+    """Records written to one topic's folder: ``topic`` and ``value`` (only that folder is read)."""
+    return _read_capture(spark, target).where(F.col(ROUTE) == topic).select(F.col(ROUTE).alias("topic"), "value")
 
 
 def read_all_topics(spark: SparkSession, target: str) -> DataFrame:
     """Records of every topic folder written by a capture: ``topic`` and ``value``."""
-    df = spark.read.parquet(target)
-    return df.where(F.col(ROUTE) != QUARANTINE).select(F.col(ROUTE).alias("topic"), "value")
+    return _read_capture(spark, target).where(F.col(ROUTE) != QUARANTINE).select(F.col(ROUTE).alias("topic"), "value")
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """Rejected frames of a capture: ``conn_id``, ``received_at``, ``value``, ``reason``, ``field``."""
-    return spark.read.parquet(f"{target.rstrip('/')}/{ROUTE}={QUARANTINE}").select(
+    return _read_capture(spark, target).where(F.col(ROUTE) == QUARANTINE).select(
         "conn_id", "received_at", F.col("frame").alias("value"), "reason", "field"
     )
 

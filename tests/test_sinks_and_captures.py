@@ -107,3 +107,16 @@ def test_command_line_runs_a_job(spark, scratch, tables_root):
     assert "trade_flow" in job_names() and "_frames" not in job_names()
     main(["trade_flow", os.path.join(tables_root, "sf0.001"), f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").columns[:2] == ["symbol", "bucket_start"]
+
+
+def test_capture_without_rejects_or_records_reads_empty(spark, scratch):
+    from marketstream.feeds import KLINE
+
+    frames = frames_df(spark, [_trade("btcusdt")], [dt.datetime(2024, 3, 1, 0, 0, 1, tzinfo=UTC)])
+    target = f"{scratch}/capture"
+    capture.run_capture(spark, frames, target, [TRADE])
+    assert capture.read_quarantine(spark, target).count() == 0
+    assert capture.captured_records(spark, target, KLINE).count() == 0
+    empty = f"{scratch}/nothing"
+    capture.run_capture(spark, frames.limit(0), empty, [TRADE])
+    assert capture.read_all_topics(spark, empty).count() == 0
