@@ -50,8 +50,12 @@ def test_job_equals_reference_sql(spark, duck, name):
     expect = con.execute(reference_sql()[name]).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
     assert len(got) == len(expect)
-    got_sorted = sorted(got, key=lambda r: _key([x if not isinstance(x, float) else round(x, 6) for x in r]))
-    exp_sorted = sorted(expect, key=lambda r: _key([x if not isinstance(x, float) else round(x, 6) for x in r]))
+    def sort_key(row):
+        # Nine significant digits: enough to order rows, loose enough for last-bit differences in sums.
+        return _key([float(f"{x:.9g}") if isinstance(x, float) else x for x in row])
+
+    got_sorted = sorted(got, key=sort_key)
+    exp_sorted = sorted(expect, key=sort_key)
     for g, e in zip(got_sorted, exp_sorted):
         assert len(g) == len(e)
         assert all(_same(x, y) for x, y in zip(g, e)), (g, e)
