@@ -21,16 +21,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     session gets a fresh folder of its own; a cluster session raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-            root = jdir.get() if jdir.isDefined() else None
-        except Exception:
-            root = None
-    if not root and spark.sparkContext.master.startswith("local"):
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote (Connect) session exposes no SparkContext
+    if not root and context is not None:
+        jdir = context._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else None
+    if not root and context is not None and context.master.startswith("local"):
         # A local session has no cluster: its own machine is the shared storage.
         root = tempfile.mkdtemp(prefix="marketstream-")
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output and checkpoints")
     return root.rstrip("/")
@@ -50,7 +52,11 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     has many more splits than slots and is read as it is, without a shuffle.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a remote (Connect) session: leave the split sizing to the server
+    if splits < slots:
         df = df.repartition(slots)
     return df
