@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketstream.feeds import FEEDS, Feed, record_fields
 
@@ -22,11 +22,21 @@ def _record_schema() -> StructType:
     return StructType([StructField(n, t, True) for n, t in record_fields()])
 
 
-def _reading_schema(schema: StructType) -> StructType:
-    # Text fields are read as variants so that a number sent for a text field is recognised.
-    return StructType(
-        [StructField(f.name, VariantType() if isinstance(f.dataType, StringType) else f.dataType, True) for f in schema]
-    )
+# First characters with which a JSON number, object or array is spelled.
+_NON_STRING_START = ["-", "{", "["] + [str(d) for d in range(10)]
+
+
+def _strict_text(parsed: Column, text: Column, name: str) -> Column:
+    """A text field that is null unless the record sent it as a JSON string.
+
+    The permissive reader gives a number, boolean, object or array as its JSON
+    spelling.  Text that cannot be such a spelling is taken as it is; the rare
+    text that could be one is checked against the record parsed as a variant.
+    """
+    ambiguous = F.substring(parsed, 1, 1).isin(*_NON_STRING_START) | parsed.isin("true", "false")
+    node = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    checked = F.when(F.to_json(node).startswith('"'), F.try_variant_get(node, "$", "string"))
+    return F.when(parsed.isNull() | ~ambiguous, parsed).otherwise(checked)
 
 
 def decode_value(value: Column, schema: StructType) -> Column:
@@ -35,13 +45,13 @@ def decode_value(value: Column, schema: StructType) -> Column:
     Text fields must be JSON strings; numbers must be JSON numbers (integers
     within range for integer fields); booleans must be JSON booleans.
     """
-    rec = F.from_json(value.cast("string"), _reading_schema(schema), {"mode": "PERMISSIVE"})
+    text = value.cast("string")
+    rec = F.from_json(text, schema, {"mode": "PERMISSIVE"})
     fields = []
     for f in schema:
         c = rec[f.name]
         if isinstance(f.dataType, StringType):
-            # Only a JSON string serialises with a leading quote.
-            c = F.when(F.to_json(c).startswith('"'), F.try_variant_get(c, "$", "string"))
+            c = _strict_text(c, text, f.name)
         fields.append(c.alias(f.name))
     return F.when(rec.isNotNull(), F.struct(*fields))
 

@@ -68,3 +68,19 @@ def test_single_precision_mode(spark):
     kline = enriched_feed(recs, KLINE, numeric="float")
     assert dict(kline.dtypes)["price_change_percent"] == "double"
     assert kline.collect()[0].price_change_percent == 0.25
+
+
+def test_text_fields_must_be_json_strings(spark):
+    # Made-up records: symbols that look like numbers, objects or booleans, sent both ways.
+    rows = [
+        ("trade_automation", 0, 1, '{"symbol": "123", "price": 1}'),
+        ("trade_automation", 0, 2, '{"symbol": 123, "price": 1}'),
+        ("trade_automation", 0, 3, '{"symbol": "-BTC", "price": 1}'),
+        ("trade_automation", 0, 4, '{"symbol": {"a": 1}, "price": 1}'),
+        ("trade_automation", 0, 5, '{"symbol": "{x}", "price": 1}'),
+        ("trade_automation", 0, 6, '{"symbol": true, "price": 1}'),
+        ("trade_automation", 0, 7, '{"symbol": "true", "price": 1}'),
+        ("trade_automation", 0, 8, '{"symbol": "BTCUSDT", "price": 1}'),
+    ]
+    got = {r.offset: r.symbol for r in decode_records(records_df(spark, rows)).collect()}
+    assert got == {1: "123", 2: None, 3: "-BTC", 4: None, 5: "{x}", 6: None, 7: "true", 8: "BTCUSDT"}
