@@ -94,9 +94,33 @@ def capture_gaps(frames: DataFrame, min_gap_ms: int = 5_000, bucket_ms: int = MS
 
 
 def duplicate_frames(frames: DataFrame) -> DataFrame:
-    """Frames that occur more than once with all columns equal (null arrival equals null)."""
+    """Frames that occur more than once with all columns equal (null arrival equals null).
+
+    Candidate groups are found first on (run, arrival, 64-bit hash and length
+    of the text), which shuffles small keys instead of whole frames; only the
+    frames of candidate groups are then grouped on their full text, so a hash
+    collision can never report frames that differ.  When the candidates are
+    few, adaptive execution broadcasts them and the frames never shuffle.
+    """
+    hashed = frames.select(
+        "conn_id", "received_at", "value", F.xxhash64("value").alias("_h"), F.length("value").alias("_len")
+    )
+    candidates = (
+        hashed.groupBy("conn_id", "received_at", "_h", "_len")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .drop("_n")
+    )
+    a, b = hashed.alias("a"), candidates.alias("b")
+    same_group = (
+        (F.col("a.conn_id") == F.col("b.conn_id"))
+        & F.col("a.received_at").eqNullSafe(F.col("b.received_at"))
+        & (F.col("a._h") == F.col("b._h"))
+        & (F.col("a._len") == F.col("b._len"))
+    )
+    rows = a.join(b, same_group, "left_semi").select("a.conn_id", "a.received_at", "a.value")
     return (
-        frames.groupBy("conn_id", "received_at", "value")
+        rows.groupBy("conn_id", "received_at", "value")
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
