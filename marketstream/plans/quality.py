@@ -127,8 +127,19 @@ def duplicate_frames(frames: DataFrame) -> DataFrame:
 
 
 def topic_replays(records: DataFrame) -> DataFrame:
-    """Topic records whose value was sent more than once, with the first position and time span."""
-    rows = records.where(F.col("value").isNotNull())
+    """Topic records whose value was sent more than once, with the first position and time span.
+
+    As for duplicate frames, candidate groups are found on (topic, hash and
+    length of the value) and only their records are grouped on the full value.
+    """
+    hashed = records.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "value",
+        F.xxhash64("value").alias("_h"), F.length("value").alias("_len"),
+    )
+    candidates = (
+        hashed.groupBy("topic", "_h", "_len").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    )
+    rows = hashed.join(candidates, on=["topic", "_h", "_len"], how="left_semi")
     agg = rows.groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("n_copies"),
         F.min(F.struct("partition", "offset")).alias("_first"),
