@@ -6,11 +6,22 @@ import pytest
 
 from marketstream import jobs
 
-BATCH_JOBS = [
-    "decode_envelope", "normalize_trade", "drop_bad_frames", "rejected_frames", "encode_records", "decode_records",
-    "trade_enrich", "kline_enrich", "ticker_overview", "trade_flow", "candles", "depth_profile", "candle_ema",
-    "trade_quote_asof", "order_book_rebuild", "capture_coverage", "capture_gaps", "volume_profile",
-]
+# Jobs that write output before returning are exercised elsewhere; every other job is checked here.
+WRITING_JOBS = {
+    "frame_scan", "topic_scan", "topic_publish", "trade_stream_job", "ticker_stream_job", "depth_stream_job",
+    "book_ticker_stream_job", "kline_stream_job", "stream_all_feeds", "index_append", "idempotent_index_append",
+    "feed_store_by_date", "ticker_overview_stream", "depth_profile_stream", "candles_stream", "trade_flow_stream",
+    "trade_capture", "ticker_capture", "depth_capture", "book_ticker_capture", "kline_capture", "capture_all_feeds",
+    "hourly_trade_flow_from_frames",
+}
+BATCH_JOBS = sorted(
+    name
+    for name in dir(jobs)
+    if not name.startswith("_")
+    and callable(getattr(jobs, name))
+    and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
+    and name not in WRITING_JOBS
+)
 
 
 def _plan(df) -> str:
