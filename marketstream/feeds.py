@@ -201,7 +201,7 @@ def feed_by_topic(topic: str) -> Feed:
 
 
 def record_fields() -> list[tuple[str, DataType]]:
-    """Every wire field of every feed, once, in first-seen feed order by the record layout."""
+    """Every wire field of every feed once, in the column order of the shared decoded record layout."""
     order = [
         "symbol", "price", "quantity", "trade_time", "buyer_is_maker", "open", "close", "high",
         "low", "price_change_percent", "volume", "quote_volume", "best_bid_price",

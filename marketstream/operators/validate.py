@@ -19,7 +19,6 @@ from marketstream.operators.normalize import raw_record, record_columns
 from marketstream.operators.once import with_columns_once
 
 FRAME_COLUMNS = ["conn_id", "received_at", "value"]
-CHANNELS = [f.channel for f in FEEDS]
 
 
 def record_struct_column(feed: Feed) -> str:
