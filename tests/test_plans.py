@@ -54,3 +54,13 @@ def test_topic_filter_and_pruning_reach_the_scan(spark):
     plan = _plan(trade_flow(enriched_feed(records, TRADE)))
     assert "EqualTo(topic,trade_automation)]" in plan
     assert "ReadSchema: struct<topic:string,value:binary>" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["trade_flow", "ticker_overview", "candles", "depth_profile", "candles_from_trades", "order_book_rebuild",
+     "latest_book_quote", "distinct_trade_ids_approx", "trade_size_quantiles", "feed_latency"],
+)
+def test_hot_keys_are_combined_before_the_shuffle(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    assert "partial_" in plan, "aggregates must be partial so a hot key is combined map-side"
