@@ -21,7 +21,7 @@ from marketstream.llm.text import WHITE_SPACE, find_words, mix, spans_hash, text
 
 #: A shingle is frequent if it occurs more often than this.  The cut-off is raised until the
 #: list of frequent shingles has at most ``MOST_FREQUENT`` entries; results don't depend on it.
-FREQUENT, MOST_FREQUENT = 40, 4_000_000
+FREQUENT, MOST_FREQUENT = 5, 4_000_000
 #: Groups of sets with more shingles than this are compared in blocks.
 BLOCK_SHINGLES = 400_000
 #: Sets that a task remembers, to index copies once.
@@ -47,10 +47,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
         "shingle-signatures",
     )
     met = (
-        indexed.select("set", F.explode("signatures").alias("signature"))
+        indexed.select("set", F.col("n_shingles").cast("int").alias("size"), F.explode("signatures").alias("signature"))
         .repartition("signature")
-        .sortWithinPartitions("signature", "set")
-        .mapInArrow(_leaders, "leader long, set long")
+        .sortWithinPartitions("signature", "size", "set")
+        .mapInArrow(_leaders(percent), "leader long, set long")
     )
     groups = saved(met.distinct(), "shingle-groups")
     owners = indexed.join(groups.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
@@ -110,18 +110,34 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
                 halves = np.concatenate([(windows(find_words(r.column("text"), WHITE_SPACE, lower=True), width, short=True)[2] >> np.uint64(32)).astype(np.uint32) for r in text_chunks(rows)])
                 halves.sort()
                 pieces = np.split(halves, np.searchsorted(halves, edges.astype(np.uint32)))
-                yield _batch("part halves", np.arange(parts), pa.array([p.tobytes() for p in pieces], pa.binary()))
+                yield _batch("part halves", np.arange(parts), pa.array([_packed(p) for p in pieces], pa.binary()))
 
     def counted(batches: Batches) -> Batches:
-        held = [np.frombuffer(x, np.uint32) for batch in batches for x in batch.column("halves").to_pylist()]
+        held = [_unpacked(x) for batch in batches for x in batch.column("halves").to_pylist()]
         halves, n = np.unique(np.concatenate(held or [np.empty(0, np.uint32)]), return_counts=True)
-        yield _batch("half n", halves[n > FREQUENT].astype(np.int64), n[n > FREQUENT])
+        level = np.where(n > FREQUENT, np.log2(n / FREQUENT).astype(np.int64), -1)
+        levels = np.unique(level[level >= 0])
+        own = [halves[level == k] for k in levels]
+        yield _batch("level n halves", levels, np.array([len(h) for h in own], np.int64), pa.array([h.tobytes() for h in own], pa.binary()))
 
-    counts = saved(docs.mapInArrow(dealt, "part long, halves binary").repartition("part").mapInArrow(counted, "half long, n long"), "frequent-shingles")
-    least = FREQUENT
-    while counts.where(F.col("n") > least).count() > MOST_FREQUENT:
-        least *= 2
-    return np.sort(np.array([r.half for r in counts.where(F.col("n") > least).select("half").collect()], np.uint32))
+    counts = saved(docs.mapInArrow(dealt, "part long, halves binary").repartition("part").mapInArrow(counted, "level long, n long, halves binary"), "frequent-shingles")
+    total, least = 0, 0
+    for row in counts.groupBy("level").agg(F.sum("n").alias("n")).orderBy(F.desc("level")).collect():
+        total += row.n
+        if total > MOST_FREQUENT:
+            least = row.level + 1
+            break
+    rows = counts.where(F.col("level") >= least).select("halves").collect()
+    return np.sort(np.concatenate([np.frombuffer(r.halves, np.uint32) for r in rows] or [np.empty(0, np.uint32)]))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Sorted numbers by their differences, high bytes apart: those are mostly zero, which shuffles compress."""
+    return np.diff(numbers, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
 
 
 def _sets(rows: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -179,21 +195,37 @@ def prefix_signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int)
     return np.unique(np.concatenate(found))
 
 
-def _leaders(batches: Batches) -> Batches:
-    """Every set with the first set of each signature that it shares; rows come by signature and set."""
-    signature = leader = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        signatures, sets = batch.column("signature").to_numpy(), batch.column("set").to_numpy()
-        begins = np.r_[signatures[0] != signature, signatures[1:] != signatures[:-1]]
-        leaders = np.where(begins, sets, leader if leader is not None else 0)
-        leaders = leaders[np.maximum.accumulate(np.where(begins, np.arange(len(sets)), 0))]
-        signature, leader = signatures[-1], leaders[-1]
-        other = sets != leaders
-        pairs = np.unique(np.c_[leaders[other], sets[other]], axis=0)
-        own = np.unique(pairs[:, 0])
-        yield _batch("leader set", np.r_[pairs[:, 0], own], np.r_[pairs[:, 1], own])
+def _leaders(percent: int) -> Callable[[Batches], Batches]:
+    """Groups of sets that share a signature and are of similar size, each named by its first set.
+
+    Rows come by signature, size and set.  A group ends where sets get too large for its first
+    one; those still small enough for its last one belong to it as well as to the next.
+    """
+
+    def lead(batches: Batches) -> Batches:
+        signature = None
+        for batch in batches:
+            signatures, sizes, sets = (batch.column(c).to_numpy() for c in ("signature", "size", "set"))
+            if not len(sets):
+                continue
+            same = np.r_[signatures[0] == signature, signatures[1:] == signatures[:-1]]
+            shared = np.flatnonzero(same | np.r_[same[1:], True])
+            found: set[tuple[int, int]] = set()
+            for begins, size, own in zip((~same[shared]).tolist(), sizes[shared].tolist(), sets[shared].tolist()):
+                if begins:
+                    before, before_last, leader, first = None, 0, own, size
+                elif 100 * first < percent * size:
+                    before, before_last, leader, first = leader, last, own, size
+                elif own != leader:
+                    found |= {(leader, own), (leader, leader)}
+                if before is not None and 100 * before_last >= percent * size:
+                    found |= {(before, own), (before, before)}
+                last = size
+            signature = signatures[-1]
+            pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
+            yield _batch("leader set", pairs[:, 0], pairs[:, 1])
+
+    return lead
 
 
 def _contents(width: int) -> Callable[[Batches], Batches]:
