@@ -31,17 +31,17 @@ class Model(NamedTuple):
     bias: float
 
 
-def train(examples: DataFrame, most: int = 6000, dimensions: int = 16, epochs: int = 15, seed: int = 7) -> Model:
-    """Train on rows ``text`` and ``label`` (0 or 1).
+def train(docs: DataFrame, labels: DataFrame, most: int = 6000, dimensions: int = 16, epochs: int = 15, seed: int = 7) -> Model:
+    """Train on the texts of ``docs`` that ``labels`` has a ``label`` (0 or 1) for, by ``doc_id``.
 
-    At most ``most`` examples are used, those with the smallest hash of their text, so the
-    choice is the same on every run.  Rows without a label are left out; a null text is empty.
+    At most ``most`` labels are used, those with the smallest hash of their ``doc_id``, so the
+    choice is the same on every run.  Other labels, null ones too, are left out; a null text is
+    an empty one.  Without any labels the model gives every text a score of a half.
     """
-    chosen = examples.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    # Only hashes are sorted; texts are read again for the chosen ones.
-    order = F.xxhash64("text", F.lit(seed))
-    limit = chosen.select(order.alias("h")).orderBy("h").limit(most).agg(F.max("h")).first()[0]
-    rows = chosen.where(order <= F.lit(limit)).mapInArrow(_counts, "label int, grams binary, shares binary").collect() if limit is not None else []
+    chosen = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "label").limit(most)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    rows = texts.mapInArrow(_counts, "label int, grams binary, shares binary").collect()
     rows.sort(key=lambda r: (r.grams, r.shares, r.label))
     return _fit(rows, dimensions, epochs, seed)
 

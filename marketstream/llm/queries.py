@@ -39,7 +39,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = table(spark, tables_dir, "labels").where(~held_out & F.col("quality").isNotNull())
-    model = quality_model.train(docs.join(labels, "doc_id").select("text", F.col("quality").alias("label")))
+    model = quality_model.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
     return quality_model.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
