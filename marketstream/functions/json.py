@@ -54,7 +54,15 @@ def json_value(doc: Column, path: str, kind: str) -> Column:
         target = "double"
     else:
         raise ValueError(f"unknown kind {kind!r}")
-    return F.when(ok, F.try_variant_get(node, "$", target))
+    value = F.try_variant_get(node, "$", target)
+    if kind == "decimal":
+        value = F.when(node_type == "STRING", decimal_number(F.try_variant_get(node, "$", "string"))).otherwise(value)
+    return F.when(ok, value)
+
+
+def decimal_number(text: Column) -> Column:
+    """The decimal number that ``text`` spells; null for other text, also for names and suffixes that casts accept."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def json_text(doc: Column, path: str) -> Column:

@@ -27,7 +27,7 @@ from marketstream.operators.enrich import enriched_feed
 from marketstream.plans import book, capture, dashboards, quality
 from marketstream.plans import candles as candle_plans
 from marketstream.plans import trades as trade_plans
-from marketstream.session import load_table, run_folder
+from marketstream.session import load_table, run_folder, stream_path
 from marketstream.sources.frames import stream_frames
 from marketstream.sources.indexes import append_to_index, document_id, merge_into_index, read_index, store_by_date
 from marketstream.sources.topics import SCAN_COLUMNS, publish_records, read_published, stream_topics
@@ -379,14 +379,14 @@ def hourly_trade_flow_from_frames(spark: SparkSession, tables_dir: str) -> DataF
 
 def _stream_records(spark: SparkSession, tables_dir: str, topics=None) -> DataFrame:
 
-    return stream_topics(spark, tables_dir, topics=topics, file_glob="topic_records.parquet")
+    return stream_topics(spark, stream_path(tables_dir, "topic_records"), topics=topics)
 
 
 def frame_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured frames read as a stream and handed on unchanged into a frame folder."""
     run = run_folder(spark, "frame_scan")
     q = (
-        stream_frames(spark, tables_dir, file_glob="ws_frames.parquet")
+        stream_frames(spark, stream_path(tables_dir, "ws_frames"))
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{run}/checkpoint")
         .trigger(availableNow=True)
@@ -461,8 +461,10 @@ def stream_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         for f in FEEDS
     ]
-    return reduce(DataFrame.unionByName, parts).groupBy("index_name").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("_null"), 1)).alias("n_null_symbol")
+    # An index that received nothing has a row too.
+    names = [spark.range(1).select(F.lit(f.index).alias("index_name"), F.lit(None).cast("boolean").alias("_null")) for f in FEEDS]
+    return reduce(DataFrame.unionByName, parts + names).groupBy("index_name").agg(
+        F.count("_null").alias("n_rows"), F.count(F.when(F.col("_null"), 1)).alias("n_null_symbol")
     )
 
 
@@ -505,7 +507,7 @@ def feed_store_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
         date_ms = F.col(f.date_column) if f.date_column else epoch_ms("timestamp")
         store_by_date(rows.withColumn("date", utc_day(date_ms)).drop("timestamp"), f"{root}/{f.name}")
     parts = [
-        spark.read.parquet(f"{root}/{f.name}").select(F.lit(f.name).alias("feed"), F.col("date").cast("string").alias("date"))
+        spark.read.schema("date string").parquet(f"{root}/{f.name}").select(F.lit(f.name).alias("feed"), "date")
         for f in FEEDS
     ]
     return reduce(DataFrame.unionByName, parts).groupBy("feed", "date").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -517,7 +519,7 @@ def _dashboard_stream(spark: SparkSession, tables_dir: str, feed, build, keys, j
     agg = build(enriched_feed(_stream_records(spark, tables_dir, [feed.topic]), feed))
     q = start_dashboard_stream(agg, f"{run}/dashboard", f"{run}/checkpoint", available_now=True)
     q.awaitTermination()
-    return read_dashboard(spark, f"{run}/dashboard", keys, agg.columns)
+    return read_dashboard(spark, f"{run}/dashboard", keys, agg.columns, agg.schema)
 
 
 def ticker_overview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstream.feeds import DEPTH, TRADE, Feed
-from marketstream.functions.json import array_length, json_text, json_value
+from marketstream.functions.json import array_length, decimal_number, json_text, json_value
 from marketstream.operators.envelope import with_envelope
 from marketstream.operators.once import with_columns_once
 
@@ -100,7 +100,7 @@ def record_columns(raw: Column, doc: Column, data_symbol: Column, feed: Feed) ->
         for n in names:
             c = c[n]
         if f.kind == "decimal":
-            c = c.try_cast("double")
+            c = decimal_number(c)
         cols.append(c.alias(f.name))
     return cols
 

@@ -46,7 +46,7 @@ def decode_value(value: Column, schema: StructType) -> Column:
     within range for integer fields); booleans must be JSON booleans.
     """
     text = value.cast("string")
-    rec = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    rec = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
     fields = []
     for f in schema:
         c = rec[f.name]

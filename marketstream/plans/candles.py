@@ -203,7 +203,7 @@ def return_correlation(closed: DataFrame) -> DataFrame:
         a.join(b, on=["day", "start_time"], how="inner")
         .where(F.col("symbol_a") < F.col("symbol_b"))
         .groupBy("day", "symbol_a", "symbol_b")
-        .agg(F.count(F.lit(1)).alias("n"), F.corr("ra", "rb").alias("c"))
+        .agg(F.count(F.lit(1)).alias("n"), F.try_divide(F.covar_pop("ra", "rb"), F.stddev_pop("ra") * F.stddev_pop("rb")).alias("c"))
     )
     present = rows.select("day", "symbol").distinct()
     pairs = (

@@ -86,10 +86,10 @@ def capture_gaps(frames: DataFrame, min_gap_ms: int = 5_000, bucket_ms: int = MS
         .withColumn("ms", epoch_ms("received_at"))
     )
     bucket = F.col("ms") - F.pmod(F.col("ms"), F.lit(bucket_ms))
-    prev = with_previous(times, ["conn_id"], ["ms"], ["received_at", "ms"], bucket)
-    gap = F.col("ms") - F.col("prev_ms")
-    return prev.where(F.col("prev_ms").isNotNull() & (gap > min_gap_ms)).select(
-        "conn_id", F.col("prev_received_at").alias("gap_start"), F.col("received_at").alias("gap_end"), gap.alias("gap_ms")
+    prev = with_previous(times, ["conn_id"], ["received_at"], ["received_at"], bucket)
+    gap = F.unix_micros("received_at") - F.unix_micros("prev_received_at")
+    return prev.where(F.col("prev_received_at").isNotNull() & (gap > 1000 * min_gap_ms)).select(
+        "conn_id", F.col("prev_received_at").alias("gap_start"), F.col("received_at").alias("gap_end"), F.floor(gap / 1000).alias("gap_ms")
     )
 
 

@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         jdir = context._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
-    if not root and context is not None and context.master.startswith("local"):
+    if not root and context is not None and context.master.split("[")[0] == "local":
         # A local session has no cluster: its own machine is the shared storage.
         root = tempfile.mkdtemp(prefix="marketstream-")
         context.setCheckpointDir(root)
@@ -44,19 +44,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a folder of tables (``<tables_dir>/<name>.parquet``).
+    """The Parquet table ``name`` of a folder of tables: ``<tables_dir>/<name>.parquet``, a file or a folder."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-    A table whose scan yields fewer splits than the session has task slots
-    (for example one file with a single row group) is spread round-robin over
-    the slots, so parsing does not run in one task.  A large table already
-    has many more splits than slots and is read as it is, without a shuffle.
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """The path from which a stream reads the table ``name``, whether it is one file or a folder.
+
+    File streams take a single file only as a match of a pattern, so the last letter is one.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    try:
-        slots = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # a remote (Connect) session: leave the split sizing to the server
-    if splits < slots:
-        df = df.repartition(slots)
-    return df
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"

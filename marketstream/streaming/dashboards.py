@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from marketstream.operators.latest import latest_by
 
 BATCH_COLUMN = "_batch_id"
@@ -48,8 +50,14 @@ def start_dashboard_stream(
     return writer.start()
 
 
-def read_dashboard(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Current dashboard: for each key, the row of the latest micro-batch that changed it."""
-    log = spark.read.parquet(target)
+def read_dashboard(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Current dashboard: for each key, the row of the latest micro-batch that changed it.
+
+    With the rows' ``schema``, a dashboard that no record has reached yet reads as empty.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())]))
+    log = reader.parquet(target)
     latest = latest_by(log, keys, [BATCH_COLUMN], [*columns, BATCH_COLUMN])
     return latest.select(*columns)

@@ -48,23 +48,18 @@ def start_feed_to_index(
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query has terminated; on the first failure stop the rest and raise it."""
+    """Wait until every query has terminated; on the first failure stop the rest and raise it.
+
+    Only these queries are watched, so others in the session neither end nor disturb the wait.
+    """
     pending = list(queries)
-    while pending:
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
-        still = []
-        for q in pending:
+    try:
+        while pending:
+            pending = [q for q in pending if not q.awaitTermination(1)]
+    finally:
+        for q in queries:
             if q.isActive:
-                still.append(q)
-                continue
-            error = q.exception()
-            if error is not None:
-                for other in pending:
-                    if other.isActive:
-                        other.stop()
-                raise error
-        pending = still
+                q.stop()
 
 
 def run_feeds_to_indexes(
@@ -81,7 +76,7 @@ def run_feeds_to_indexes(
 
     ``source(feed)`` returns the stream of that feed's topic records.  With
     ``available_now`` each stream stops once it has consumed what is there;
-    otherwise they run until stopped.  Any failure stops every stream and is raised.
+    otherwise this call lasts until all are stopped.  Any failure stops every stream and is raised.
     """
     queries = {
         f.index: start_feed_to_index(
@@ -89,6 +84,5 @@ def run_feeds_to_indexes(
         )
         for f in feeds
     }
-    if available_now:
-        await_all(spark, list(queries.values()))
+    await_all(spark, list(queries.values()))
     return queries
