@@ -25,7 +25,7 @@ FREQUENT, MOST_FREQUENT = 5, 4_000_000
 #: Groups of sets with more shingles than this are compared in blocks.
 BLOCK_SHINGLES = 400_000
 #: Sets that a task remembers, to index copies once.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 Batches = Iterator[pa.RecordBatch]
 

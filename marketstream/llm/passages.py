@@ -20,7 +20,7 @@ from marketstream.llm.tables import saved, sized
 from marketstream.llm.text import WHITE_SPACE, Words, find_words, spans_hash, text_chunks, windows
 
 #: Contexts that a task remembers to settle repeats before the shuffle.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:

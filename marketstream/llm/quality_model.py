@@ -73,7 +73,8 @@ def _grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     words = find_words(column, WHITE_SPACE)
     first, last = words.first[:-1], words.first[1:]
     yield (words.hash & np.uint64(VECTORS - 1)).astype(np.int64), first, last
-    yield (mix(np.diff(words.hash)) & np.uint64(VECTORS - 1)).astype(np.int64), np.minimum(first, last - (last > first)), last - (last > first)
+    pairs = (mix(np.diff(words.hash)) & np.uint64(VECTORS - 1)).astype(np.int64)
+    yield pairs, np.minimum(first, len(pairs)), np.minimum(last - (last > first), len(pairs))
     data, offsets = text_bytes(column)
     code = data.astype(np.uint32)
     code = code[:-2] | code[1:-1] << np.uint32(8) | code[2:] << np.uint32(16)

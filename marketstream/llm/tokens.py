@@ -20,7 +20,7 @@ from marketstream.llm.text import WHITE_SPACE, spans_hash, text_bytes
 #: How byte-level BPE splits a text before it joins bytes.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A process remembers up to this many words, of up to so many ids each.
-REMEMBERED, LONGEST = 1 << 20, 8
+REMEMBERED, LONGEST = 1 << 19, 8
 
 _WHITE = np.zeros(256, bool)
 _WHITE[list(WHITE_SPACE)] = True
