@@ -22,8 +22,9 @@ from marketstream.llm.text import WHITE_SPACE, find_words, mix, spans_hash, text
 #: A shingle is frequent if it occurs more often than this.  The cut-off is raised until the
 #: list of frequent shingles has at most ``MOST_FREQUENT`` entries; results don't depend on it.
 FREQUENT, MOST_FREQUENT = 5, 4_000_000
-#: Groups of sets with more shingles than this are compared in blocks.
-BLOCK_SHINGLES = 400_000
+#: Groups of sets with more shingles than this are compared in blocks.  A set counts as
+#: ``LEAST_SHINGLES`` at least, so a block also has few enough sets for a table of all its pairs.
+BLOCK_SHINGLES, LEAST_SHINGLES = 400_000, 400
 #: Sets that a task remembers, to index copies once.
 REMEMBERED = 200_000
 
@@ -56,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     owners = indexed.join(groups.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     owners = saved(owners, "shingle-owners")
     sets = docs.join(sized(owners), "doc_id").mapInArrow(_contents(width), "set long, shingles binary")
-    large = groups.join(owners, "set").groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")).where("blocks > 1")
+    large = groups.join(owners, "set").groupBy("leader").agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST_SHINGLES))) / BLOCK_SHINGLES).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     pairs = groups.join(large, "leader", "left").select("leader", "set", F.pmod("set", blocks).alias("own"), other.alias("other"))
