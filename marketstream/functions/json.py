@@ -20,6 +20,11 @@ def parse_frame(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def is_single_value(text: Column) -> Column:
+    """False when more text follows the JSON value; the JSON readers ignore such text."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def _is_number(kind_name: Column) -> Column:
     return kind_name.isin(*_NUMERIC_TYPES) | kind_name.startswith("DECIMAL")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstream.functions.json import is_object, json_value, parse_frame
+from marketstream.functions.json import is_object, is_single_value, json_value, parse_frame
 from marketstream.operators.once import with_columns_once
 
 ENVELOPE_COLUMNS = ["is_json", "stream", "channel", "stream_symbol", "has_data", "data_symbol"]
@@ -14,11 +14,11 @@ ENVELOPE_COLUMNS = ["is_json", "stream", "channel", "stream_symbol", "has_data",
 def envelope_columns(value: Column, doc: Column) -> dict[str, Column]:
     """Envelope fields of one frame.
 
-    ``is_json`` is true only for a JSON object (cut-off text, ``ping`` and
-    arrays are false); every other field is null then and ``has_data`` false.
+    ``is_json`` is true only for one JSON object (cut-off text, ``ping``, arrays
+    and an object with text behind it are false); every other field is null then and ``has_data`` false.
     The channel is the part of the stream name after its last ``@``.
     """
-    is_json = doc.isNotNull() & value.rlike(r"^\s*\{")
+    is_json = doc.isNotNull() & value.rlike(r"^\s*\{") & is_single_value(value)
     stream = F.when(is_json, json_value(doc, "$.stream", "string"))
     has_at = F.instr(stream, "@") > 0
     channel = F.when(has_at, F.substring_index(stream, "@", -1))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketstream.feeds import FEEDS, Feed, record_fields
+from marketstream.functions.json import is_single_value
 
 POSITION_COLUMNS = ["topic", "partition", "offset"]
 
@@ -53,7 +54,7 @@ def decode_value(value: Column, schema: StructType) -> Column:
         if isinstance(f.dataType, StringType):
             c = _strict_text(c, text, f.name)
         fields.append(c.alias(f.name))
-    return F.when(rec.isNotNull(), F.struct(*fields))
+    return F.when(rec.isNotNull() & is_single_value(text), F.struct(*fields))
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstream.feeds import BOOK_TICKER, DEPTH
 from marketstream.functions.json import json_value
+from marketstream.functions.market import exact_decimal
 from marketstream.operators.enrich import enriched_columns
 from marketstream.operators.latest import latest_by
 from marketstream.operators.normalize import frames_of_channel, normalize
@@ -19,12 +22,15 @@ PRICE_TYPE = "decimal(38,18)"
 def _side_entries(doc: F.Column, path: str) -> F.Column:
     """Decimal [price, qty] entries of one book side, sorted by price, later entries first per price."""
     entries = F.try_variant_get(doc, path, "array<variant>")
+    return _sorted_entries(entries, lambda e, k: json_value(e, f"$[{k}]", "string"))
+
+
+def _sorted_entries(entries: F.Column, text: Callable[[F.Column, int], F.Column]) -> F.Column:
+    """Entries sorted by price; ``text(entry, 0)`` is an entry's price and ``text(entry, 1)`` its quantity."""
     parsed = F.transform(
         entries,
         lambda e, i: F.struct(
-            json_value(e, "$[0]", "string").try_cast(PRICE_TYPE).alias("price"),
-            (-i).alias("neg_pos"),
-            json_value(e, "$[1]", "string").try_cast(PRICE_TYPE).alias("qty"),
+            text(e, 0).try_cast(PRICE_TYPE).alias("price"), (-i).alias("neg_pos"), text(e, 1).try_cast(PRICE_TYPE).alias("qty")
         ),
     )
     valid = F.filter(parsed, lambda x: x["price"].isNotNull() & x["qty"].isNotNull())
@@ -162,26 +168,23 @@ def book_imbalance(book: DataFrame, pairs: DataFrame, ticks: int = 10) -> DataFr
     quantity resting within ``ticks`` ticks of each (bids at or above best bid
     - ticks * tick_size, asks at or below best ask + ticks * tick_size), and
     imbalance = (bid_qty - ask_qty) / (bid_qty + ask_qty).  A symbol with an
-    empty side has null imbalance.  Everything runs on the rebuilt book, one
-    row per price level.
+    empty side has null imbalance.  Prices are compared as exact decimals.
     """
-    levels = book.join(pairs.select("symbol", "tick_size"), on="symbol", how="inner")
-    per_symbol = Window.partitionBy("symbol")
-    best_bid = F.max(F.when(F.col("side") == "bid", F.col("price"))).over(per_symbol)
-    best_ask = F.min(F.when(F.col("side") == "ask", F.col("price"))).over(per_symbol)
-    band = F.col("tick_size") * F.lit(ticks)
-    scored = levels.select(
-        "symbol", "side", "price", "qty", best_bid.alias("best_bid"), best_ask.alias("best_ask"), band.alias("band")
-    )
-    near = (
-        ((F.col("side") == "bid") & (F.col("price") >= F.col("best_bid") - F.col("band")))
-        | ((F.col("side") == "ask") & (F.col("price") <= F.col("best_ask") + F.col("band")))
+    is_bid = F.col("side") == "bid"
+    best = book.groupBy("symbol").agg(
+        F.max(F.when(is_bid, F.col("price"))).alias("best_bid"), F.min(F.when(~is_bid, F.col("price"))).alias("best_ask")
     )
-    agg = scored.groupBy("symbol").agg(
-        F.max("best_bid").alias("best_bid"),
-        F.max("best_ask").alias("best_ask"),
-        F.sum(F.when(near & (F.col("side") == "bid"), F.col("qty")).otherwise(F.lit(0.0))).alias("bid_qty"),
-        F.sum(F.when(near & (F.col("side") == "ask"), F.col("qty")).otherwise(F.lit(0.0))).alias("ask_qty"),
+    listed = best.join(pairs.select("symbol", "tick_size"), on="symbol")
+    price, band = exact_decimal("price"), exact_decimal("tick_size") * F.lit(ticks)
+    near_bid = is_bid & (price >= exact_decimal("best_bid") - band)
+    near_ask = ~is_bid & (price <= exact_decimal("best_ask") + band)
+    agg = (
+        book.join(listed, on="symbol")
+        .groupBy("symbol", "best_bid", "best_ask")
+        .agg(
+            F.sum(F.when(near_bid, F.col("qty")).otherwise(F.lit(0.0))).alias("bid_qty"),
+            F.sum(F.when(near_ask, F.col("qty")).otherwise(F.lit(0.0))).alias("ask_qty"),
+        )
     )
     total = F.col("bid_qty") + F.col("ask_qty")
     both = F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull()
@@ -193,3 +196,43 @@ def book_imbalance(book: DataFrame, pairs: DataFrame, ticks: int = 10) -> DataFr
         "ask_qty",
         F.when(both & (total > 0), (F.col("bid_qty") - F.col("ask_qty")) / total).alias("imbalance"),
     )
+
+
+def market_order_cost(snapshots: DataFrame, amounts: Iterable[int] = (1_000, 10_000, 100_000)) -> DataFrame:
+    """Average fill price and slippage of market orders against each whole order book.
+
+    A buy takes asks from the lowest price up, a sell takes bids from the highest
+    price down, until ``amount`` of the quote asset is filled or the side runs out.
+    ``slippage_bps`` is the distance of the average price from the best one.  With an
+    empty side nothing is filled and both prices are null.  Each book is one row, so
+    nothing is shuffled.
+    """
+    books = with_columns_once(
+        snapshots,
+        {c: _sorted_entries(F.col(s), lambda e, k: F.try_element_at(e, F.lit(k + 1))) for c, s in (("_bids", "bids"), ("_asks", "asks"))},
+    )
+    usable = lambda side, column: F.transform(
+        F.filter(_last_per_price(side, column), lambda x: (x["price"] > 0) & (x["qty"] > 0)),
+        lambda x: F.struct(x["price"].cast("double").alias("price"), x["qty"].cast("double").alias("qty")),
+    )
+    sides = F.array(
+        F.struct(F.lit("buy").alias("order_side"), usable("ask", "_asks").alias("levels")),
+        F.struct(F.lit("sell").alias("order_side"), F.reverse(usable("bid", "_bids")).alias("levels")),
+    )
+    orders = books.select("symbol", "last_update_id", "conn_id", F.inline(sides)).withColumn(
+        "amount", F.explode(F.array(*[F.lit(a).cast("long") for a in amounts]))
+    )
+
+    def take(done: F.Column, level: F.Column) -> F.Column:
+        value = F.least(level["price"] * level["qty"], F.col("amount") - done["filled"])
+        return F.struct((done["filled"] + value).alias("filled"), (done["qty"] + value / level["price"]).alias("qty"))
+
+    nothing = F.struct(F.lit(0.0).alias("filled"), F.lit(0.0).alias("qty"))
+    best = F.try_element_at("levels", F.lit(1))
+    orders = with_columns_once(orders, {"_best": best, "_done": F.aggregate("levels", nothing, take)})
+    at_best = F.col("_best.price") * F.col("_best.qty") >= F.col("amount")
+    average = F.when(at_best, F.col("_best.price")).otherwise(F.try_divide(F.col("_done.filled"), F.col("_done.qty")))
+    return orders.select(
+        "symbol", "last_update_id", "order_side", "amount", "conn_id", F.col("_done.filled").alias("filled"), average.alias("avg_price"),
+        (10_000 * F.abs(average - F.col("_best.price")) / F.col("_best.price")).alias("slippage_bps"),
+    )

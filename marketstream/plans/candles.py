@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,10 +113,20 @@ def candle_moving_average(closed: DataFrame, length: int = 20) -> DataFrame:
     )
 
 
-# Beyond this many candles an EMA weight (1 - alpha)^n is below the smallest
-# double, so older candles cannot change a double result.
-def _ema_horizon(alpha: float) -> int:
-    return int(math.ceil(1080.0 / -math.log(1.0 - alpha)))
+def _carried(parts: F.Column, seed: F.Column, weight: float) -> F.Column:
+    """The EMA before each of some consecutive runs of candles (``before``) and after the last (``ema``).
+
+    A run is a struct of its start, its number of candles ``n`` and ``last``, its own EMA from zero.
+    """
+    begin = F.struct(F.array().cast("array<double>").alias("before"), seed.cast("double").alias("ema"))
+    return F.aggregate(
+        parts,
+        begin,
+        lambda done, run: F.struct(
+            F.concat(done["before"], F.array(done["ema"])).alias("before"),
+            (run["last"] + F.pow(F.lit(weight), run["n"]) * done["ema"]).alias("ema"),
+        ),
+    )
 
 
 def candle_ema(closed: DataFrame, periods: int = 20) -> DataFrame:
@@ -126,14 +134,12 @@ def candle_ema(closed: DataFrame, periods: int = 20) -> DataFrame:
 
     The first candle's EMA is its close; each later one is
     ``alpha * close + (1 - alpha) * previous``.  The recurrence is evaluated
-    as a two-level scan: within each (symbol, hour) block (at most 60
-    candles) by windowed sums, and across blocks by a banded join of block
-    summaries, which covers every block whose weight is still representable
-    as a double.  No symbol's full history goes to one task.
+    by windowed sums within each (symbol, hour), whose summaries are folded per
+    day, and the days' per symbol.  A task holds at most one summary for each day
+    of a symbol.
     """
     alpha = 2.0 / (periods + 1)
     w = 1.0 - alpha
-    horizon = _ema_horizon(alpha)
     rows = closed.where(F.col("close").isNotNull()).select("symbol", "start_time", "close")
     rows = rows.withColumn("block", bucket_start("start_time", MS_PER_HOUR))
 
@@ -146,41 +152,20 @@ def candle_ema(closed: DataFrame, periods: int = 20) -> DataFrame:
         F.lit(alpha) * F.pow(F.lit(w), F.col("j")) * F.sum(scaled).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
     )
 
-    blocks = rows.groupBy("symbol", "block").agg(
-        F.count(F.lit(1)).alias("n_block"),
-        F.max_by("local", "start_time").alias("local_last"),
-        F.min_by("close", "start_time").alias("first_close"),
+    hours = rows.groupBy("symbol", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by("local", "start_time").alias("last"), F.min_by("close", "start_time").alias("first_close")
     )
-    upto = Window.partitionBy("symbol").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = blocks.withColumn("n_through", F.sum("n_block").over(upto)).withColumn(
-        "seed", F.first("first_close").over(Window.partitionBy("symbol").orderBy("block"))
-    )
-    # EMA just before each block: seed and earlier block ends, weighted by the candles between.
-    before = blocks.select(
-        "symbol", "block", "seed", (F.col("n_through") - F.col("n_block")).alias("n_before")
-    ).withColumn("band", F.explode(F.array(F.floor(F.col("n_before") / horizon), F.floor(F.col("n_before") / horizon) - 1)))
-    partners = blocks.select(
-        "symbol",
-        F.col("block").alias("k_block"),
-        F.col("n_through").alias("k_through"),
-        "local_last",
-        F.floor(F.col("n_through") / horizon).alias("band"),
-    )
-    contrib = (
-        before.join(partners, on=["symbol", "band"], how="inner")
-        .where((F.col("k_block") < F.col("block")) & (F.col("n_before") - F.col("k_through") < horizon))
-        .groupBy("symbol", "block")
-        .agg(F.sum(F.col("local_last") * F.pow(F.lit(w), F.col("n_before") - F.col("k_through"))).alias("carried"))
-    )
-    start = before.select("symbol", "block", "seed", "n_before").dropDuplicates(["symbol", "block"])
-    start = start.join(contrib, on=["symbol", "block"], how="left").select(
-        "symbol",
-        "block",
-        (
-            F.coalesce(F.col("carried"), F.lit(0.0))
-            + F.when(F.col("n_before") < horizon, F.col("seed") * F.pow(F.lit(w), F.col("n_before"))).otherwise(F.lit(0.0))
-        ).alias("ema_before"),
+    days = hours.groupBy("symbol", bucket_start("block", MS_PER_DAY).alias("day")).agg(
+        F.sort_array(F.collect_list(F.struct("block", "n", "last"))).alias("hours"),
+        F.sum("n").alias("n"),
+        F.min_by("first_close", "block").alias("first_close"),
     )
+    runs = F.sort_array(F.collect_list(F.struct("day", "n", _carried(F.col("hours"), F.lit(0.0), w)["ema"].alias("last"))))
+    symbols = days.groupBy("symbol").agg(runs.alias("days"), F.min_by("first_close", "day").alias("seed"))
+    carried = F.arrays_zip(F.col("days.day").alias("day"), _carried(F.col("days"), F.col("seed"), w)["before"].alias("day_seed"))
+    seeds = symbols.select("symbol", F.inline(carried).alias("day", "day_seed"))
+    carried = F.arrays_zip(F.col("hours.block").alias("block"), _carried(F.col("hours"), F.col("day_seed"), w)["before"].alias("ema_before"))
+    start = days.join(seeds, on=["symbol", "day"]).select("symbol", F.inline(carried).alias("block", "ema_before"))
     out = rows.join(start, on=["symbol", "block"], how="inner")
     ema = F.col("local") + F.pow(F.lit(w), F.col("j") + 1) * F.col("ema_before")
     return out.select("symbol", "start_time", "close", ema.alias(f"ema_{periods}"))

@@ -95,7 +95,8 @@ def trade_size_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame
 def tick_size_check(trades: DataFrame, pairs: DataFrame) -> DataFrame:
     """Trades whose price, quantity or value breaks the pair's tick size, step size or minimum notional.
 
-    Prices and sizes are judged by their shortest decimal text, as exact decimals.
+    Prices and sizes are judged by their shortest decimal text, as exact decimals.  One with
+    more places than the decimals hold is no multiple of a tick or step.
     """
     rows = _listed(trades, pairs, ["tick_size", "step_size", "min_notional"])
     price, qty = exact_decimal("price"), exact_decimal("quantity")
@@ -105,8 +106,8 @@ def tick_size_check(trades: DataFrame, pairs: DataFrame) -> DataFrame:
         "trade_time",
         "price",
         "quantity",
-        F.coalesce(F.when(tick > 0, F.pmod(price, tick) != 0), F.lit(False)).alias("bad_tick"),
-        F.coalesce(F.when(step > 0, F.pmod(qty, step) != 0), F.lit(False)).alias("bad_step"),
+        F.coalesce(F.when(tick > 0, (F.pmod(price, tick) != 0) | (price.cast("double") != F.col("price"))), F.lit(False)).alias("bad_tick"),
+        F.coalesce(F.when(step > 0, (F.pmod(qty, step) != 0) | (qty.cast("double") != F.col("quantity"))), F.lit(False)).alias("bad_step"),
         (F.col("price") * F.col("quantity") < F.col("min_notional")).alias("below_min_notional"),
     )
     return flagged.where(F.col("bad_tick") | F.col("bad_step") | F.col("below_min_notional"))

@@ -13,6 +13,8 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +115,11 @@ def merge_into_index(spark: SparkSession, docs: DataFrame, path: str, fmt: str =
     incoming = docs.withColumn("offset_block", F.floor(F.col("offset") / OFFSET_BLOCK)).dropDuplicates(["doc_id"])
     parts = ["topic", "partition", "offset_block"]
     if _exists(spark, path):
-        stored = spark.read.format(fmt).load(path)
+        # One range for each topic partition, so that only folders of touched blocks are read.
+        block = F.col("offset_block")
+        ranges = incoming.groupBy("topic", "partition").agg(F.min(block).alias("low"), F.max(block).alias("high")).collect()
+        touches = [(F.col("topic") == r.topic) & (F.col("partition") == r.partition) & block.between(r.low, r.high) for r in ranges]
+        stored = spark.read.format(fmt).load(path).where(reduce(or_, touches, F.lit(False)))
         touched = incoming.select(*parts).distinct()
         kept = stored.join(touched, on=parts, how="left_semi").join(
             incoming.select("doc_id"), on="doc_id", how="left_anti"

@@ -47,15 +47,15 @@ book AS (
     WHERE rn = 1 AND qty > 0
 ),
 listed AS (
-    SELECT b.*, p.tick_size * 10 AS band,
+    SELECT b.*, CAST(CAST(p.tick_size AS VARCHAR) AS DECIMAL(38, 12)) * 10 AS band,
         max(b.price) FILTER (WHERE b.side = 'bid') OVER (PARTITION BY b.symbol) AS best_bid,
         min(b.price) FILTER (WHERE b.side = 'ask') OVER (PARTITION BY b.symbol) AS best_ask
     FROM book b JOIN pairs p ON p.symbol = b.symbol
 ),
 agg AS (
     SELECT symbol, max(best_bid) AS best_bid, max(best_ask) AS best_ask,
-        sum(CASE WHEN side = 'bid' AND price >= best_bid - band THEN qty ELSE 0.0 END) AS bid_qty,
-        sum(CASE WHEN side = 'ask' AND price <= best_ask + band THEN qty ELSE 0.0 END) AS ask_qty
+        sum(CASE WHEN side = 'bid' AND CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 12)) >= CAST(CAST(best_bid AS VARCHAR) AS DECIMAL(38, 12)) - band THEN qty ELSE 0.0 END) AS bid_qty,
+        sum(CASE WHEN side = 'ask' AND CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 12)) <= CAST(CAST(best_ask AS VARCHAR) AS DECIMAL(38, 12)) + band THEN qty ELSE 0.0 END) AS ask_qty
     FROM listed
     GROUP BY symbol
 )
