@@ -24,15 +24,16 @@ from marketstream.functions.time import epoch_ms, utc_day
 from marketstream.functions.time import epoch_ms_to_iso as iso_text
 from marketstream.operators import envelope, filters, normalize, records, validate
 from marketstream.operators.enrich import enriched_feed
-from marketstream.plans import book, capture, dashboards, quality
+from marketstream.plans import book, capture, dashboards, markets, quality
 from marketstream.plans import candles as candle_plans
 from marketstream.plans import trades as trade_plans
 from marketstream.session import load_table, run_folder, stream_path
 from marketstream.sources.frames import stream_frames
 from marketstream.sources.indexes import append_to_index, document_id, merge_into_index, read_index, store_by_date
-from marketstream.sources.topics import SCAN_COLUMNS, publish_records, read_published, stream_topics
+from marketstream.sources.topics import SCAN_COLUMNS, publish_records, read_published, read_topics, stream_topics
 from marketstream.streaming.dashboards import read_dashboard, start_dashboard_stream
-from marketstream.streaming.feeds import await_all, run_feeds_to_indexes, start_feed_to_index
+from marketstream.streaming.feeds import await_all, feed_stream, run_feeds_to_indexes, start_feed_to_index
+from marketstream.streaming.live import run_live, start_frames_to_topics
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -536,3 +537,68 @@ def candles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dashboard_stream(spark, tables_dir, TRADE, dashboards.trade_flow, ["symbol", "bucket_start"], "trade_flow")
+
+
+def price_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-minute windows in which a symbol's price moved by 0.3 percent or more, kept current by a stream."""
+    ranges = _dashboard_stream(spark, tables_dir, TRADE, trade_plans.price_ranges, ["symbol", "window_start"], "price_ranges")
+    return trade_plans.price_alerts(ranges)
+
+
+# Reports across feeds, and the live service.
+
+
+def topic_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.topic_schema_drift(_records(spark, tables_dir))
+
+
+def market_order_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return book.market_order_cost(load_table(spark, tables_dir, "book_snapshots"))
+
+
+def trade_markouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trade_plans.trade_markouts(_feed(spark, tables_dir, TRADE), _feed(spark, tables_dir, TICKER))
+
+
+def triangular_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.triangular_arbitrage(_frames(spark, tables_dir), load_table(spark, tables_dir, "pairs"))
+
+
+def daily_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of each symbol and UTC day, stored by day; a run replaces only the days it brings."""
+    recs = _records(spark, tables_dir)
+    trades = enriched_feed(recs, TRADE, keep=["partition", "offset"])
+    closed = dashboards.closed_candles(enriched_feed(recs, KLINE))
+    report = markets.daily_market_report(trades, closed, enriched_feed(recs, TICKER), load_table(spark, tables_dir, "pairs"))
+    path = f"{run_folder(spark, 'market_report')}/report"
+    store_by_date(report, path, "day")
+    return spark.read.schema(report.schema).parquet(path).select(report.columns)
+
+
+def stream_frames_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw frames validated as a stream and published to their topics; the records read back and decoded."""
+    run = run_folder(spark, "live_topics")
+    frames = stream_frames(spark, stream_path(tables_dir, "ws_frames"))
+    await_all(spark, start_frames_to_topics(frames, f"{run}/topics", f"{run}/checkpoints", available_now=True))
+    return records.decode_records(read_topics(spark, f"{run}/topics")).drop("partition", "offset")
+
+
+def live_frames_to_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole live service over the frames that are there; every indexed document in one layout."""
+    run = run_folder(spark, "live")
+    run_live(
+        spark, stream_frames(spark, stream_path(tables_dir, "ws_frames")), f"{run}/topics", f"{run}/indexes", f"{run}/checkpoints", available_now=True
+    )
+    parts = []
+    for f in FEEDS:
+        schema = feed_stream(_records(spark, tables_dir), f).schema
+        stored = spark.read.schema(schema).parquet(f"{run}/indexes/{f.index}")
+        first = lambda names, kind: F.coalesce(*[F.col(n) for n in names if n in schema.names], F.lit(None)).cast(kind)
+        parts.append(
+            stored.select(
+                F.lit(f.index).alias("index_name"), "symbol", first(["trade_time", "event_time"], "long").alias("time_ms"),
+                first(["trade_time_ts", "event_time_ts"], "string").alias("time_text"),
+                first(["trade_value", "spread", "volatility"], "double").alias("derived"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstream.feeds import FEEDS, TRADE
-from marketstream.functions.json import json_value
+from marketstream.feeds import FEEDS, TRADE, Feed
+from marketstream.functions.json import is_single_value, json_value
 from marketstream.functions.time import MS_PER_MINUTE, epoch_ms, utc_day
 from marketstream.operators.envelope import with_envelope
 from marketstream.operators.filters import frame_time_ms, in_capture_window
@@ -229,3 +229,35 @@ def kline_late_updates(kline: DataFrame) -> DataFrame:
             F.max(F.when(F.col("late"), F.col("delay"))).alias("max_delay_ms"),
         )
     )
+
+
+def topic_schema_drift(records: DataFrame) -> DataFrame:
+    """Where records depart from their topic's field list, with how often and when.
+
+    One row per topic, top-level field and problem: ``unknown`` (not in the list), ``missing``,
+    ``null`` or ``wrong_type``.  Values that are no JSON object, and other topics, are left out.
+    """
+    text = F.col("value").cast("string")
+    kind = lambda v: F.schema_of_variant(v)
+    named = lambda k: (
+        F.when(k == "STRING", "string").when(k == "BOOLEAN", "boolean").when(k == "VOID", "null")
+        .when(k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL"), "number").otherwise("other")
+    )
+    members = F.when(is_single_value(text), F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>"))
+    rows = with_columns_once(records, {"_kinds": F.transform_values(members, lambda _, v: named(kind(v)))})
+
+    def problems(feed: Feed) -> Column:
+        found = []
+        for f in feed.fields:
+            expected = f.wire_kind if f.wire_kind in ("string", "boolean") else "number"
+            is_kind = F.try_element_at("_kinds", F.lit(f.name))
+            problem = F.when(is_kind.isNull(), "missing").when(is_kind == "null", "null").when(is_kind != expected, "wrong_type")
+            found.append(F.struct(F.lit(f.name).alias("field"), problem.alias("problem")))
+        unknown = F.array_except(F.map_keys("_kinds"), F.array(*[F.lit(f.name) for f in feed.fields]))
+        return F.concat(F.array(*found), F.transform(unknown, lambda k: F.struct(k.alias("field"), F.lit("unknown").alias("problem"))))
+
+    by_topic = F.coalesce(*[F.when(F.col("topic") == f.topic, problems(f)) for f in FEEDS])
+    found = rows.where(F.col("_kinds").isNotNull()).select("topic", "timestamp", F.inline(by_topic))
+    return found.where(F.col("problem").isNotNull()).groupBy("topic", "field", "problem").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstream.functions.market import exact_decimal
-from marketstream.functions.time import MS_PER_MINUTE, bucket_start, utc_day
+from marketstream.functions.time import MS_PER_DAY, MS_PER_MINUTE, bucket_start, utc_day
 from marketstream.plans.dashboards import complete_trades
 
 
@@ -113,62 +113,86 @@ def tick_size_check(trades: DataFrame, pairs: DataFrame) -> DataFrame:
     return flagged.where(F.col("bad_tick") | F.col("bad_step") | F.col("below_min_notional"))
 
 
+def _quotes(quotes: DataFrame) -> DataFrame:
+    """Complete quotes as ``symbol``, their time ``t`` and ``quote``, a struct in order of precedence."""
+    known = quotes.dropna(subset=["symbol", "event_time", "best_bid_price", "best_ask_price"])
+    quote = F.struct(
+        F.col("event_time").alias("quote_time"), "num_trades", F.col("best_bid_price").alias("bid"), F.col("best_ask_price").alias("ask")
+    )
+    return known.select("symbol", F.col("event_time").alias("t"), quote.alias("quote"))
+
+
+def _with_latest_quote(rows: DataFrame, quotes: DataFrame, keys: list[str], block_ms: int) -> DataFrame:
+    """``rows`` with the latest ``quote`` of equal ``keys`` at or before their time ``t``, null without one.
+
+    Rows and quotes are merged in one time-ordered run per block of time and the last quote is
+    carried forward; a row with no quote earlier in its block takes the last one of the nearest
+    earlier block from a per-block summary.  A hot symbol is split across blocks.
+    """
+    merged = rows.withColumn("is_row", F.lit(True)).unionByName(quotes.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
+    merged = merged.withColumn("block", bucket_start("t", block_ms))
+    run = Window.partitionBy(*keys, "block").orderBy("t", "is_row", "quote").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = merged.withColumn("in_block", F.last("quote", ignorenulls=True).over(run)).where("is_row").drop("quote", "is_row")
+    blocks = merged.groupBy(*keys, "block").agg(F.max("quote").alias("last"))
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select(*keys, "block", F.last("last", ignorenulls=True).over(earlier).alias("before"))
+    out = carried.join(before, on=[*keys, "block"], how="left")
+    return out.withColumn("quote", F.coalesce("in_block", "before")).drop("in_block", "before", "block")
+
+
 def trade_quote_asof(trades: DataFrame, quotes: DataFrame, block_ms: int = MS_PER_MINUTE) -> DataFrame:
     """Attach to each trade the latest quote of its symbol at or before the trade time.
 
-    Quotes at the same time are ordered by ``num_trades``, bid and ask (null
-    lowest).  Trades and quotes are merged in one time-ordered run per
-    (symbol, block) and the last quote is carried forward with a window;
-    a trade with no quote earlier in its block takes the last quote of the
-    nearest earlier block from a per-block summary.  A hot symbol is split
-    across blocks instead of landing in one task.
+    Quotes at the same time are ordered by ``num_trades``, bid and ask (null lowest).
     """
-    t = complete_trades(trades).select(
-        "symbol", "trade_time", "price", "quantity", "buyer_is_maker",
-        F.col("trade_time").alias("t"), F.lit(1).alias("kind"),
-    )
-    q = quotes.where(
-        F.col("symbol").isNotNull()
-        & F.col("event_time").isNotNull()
-        & F.col("best_bid_price").isNotNull()
-        & F.col("best_ask_price").isNotNull()
-    )
-    quote = F.struct(
-        F.col("event_time").alias("quote_time"),
-        F.col("num_trades"),
-        F.col("best_bid_price").alias("bid"),
-        F.col("best_ask_price").alias("ask"),
+    columns = ["symbol", "trade_time", "price", "quantity", "buyer_is_maker"]
+    rows = complete_trades(trades).select(*columns, F.col("trade_time").alias("t"))
+    out = _with_latest_quote(rows, _quotes(quotes), ["symbol"], block_ms)
+    return out.select(
+        *columns, "quote.quote_time", "quote.bid", "quote.ask", (F.col("trade_time") - F.col("quote.quote_time")).alias("quote_age_ms")
     )
-    q = q.select("symbol", F.col("event_time").alias("t"), F.lit(0).alias("kind"), quote.alias("quote"))
-    merged = t.withColumn("quote", F.lit(None).cast(q.schema["quote"].dataType)).unionByName(
-        q, allowMissingColumns=True
+
+
+def trade_markouts(trades: DataFrame, quotes: DataFrame, horizons_s: tuple[int, ...] = (1, 10, 60), block_ms: int = MS_PER_MINUTE) -> DataFrame:
+    """How far the quoted mid price moves after trades, in basis points, per symbol, side and horizon.
+
+    A rise counts as positive for buys and a fall for sells.  Only quotes of the trade's UTC day
+    count, and a trade only has a horizon if its symbol is still quoted on that day at its end.
+    """
+    keys = ["symbol", "day"]
+    quoted = _quotes(quotes).withColumn("day", bucket_start("t", MS_PER_DAY))
+    rows = complete_trades(trades).select(
+        "symbol", "quantity", F.when(F.col("buyer_is_maker"), "sell").otherwise("buy").alias("side"),
+        F.col("trade_time").alias("t"), bucket_start("trade_time", MS_PER_DAY).alias("day"),
     )
-    merged = merged.withColumn("block", bucket_start("t", block_ms))
-    run = Window.partitionBy("symbol", "block").orderBy(
-        "t", "kind", F.col("quote.num_trades").asc_nulls_first(), F.col("quote.bid").asc_nulls_first(),
-        F.col("quote.ask").asc_nulls_first(),
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = merged.withColumn("in_block", F.last("quote", ignorenulls=True).over(run))
-
-    trades_only = merged.where(F.col("kind") == 1)
-    # Per-block summary: the block's last quote; blocks with trades but no quote hold null.
-    block_last = (
-        merged.groupBy("symbol", "block")
-        .agg(F.max(F.when(F.col("kind") == 0, F.struct("t", "quote.num_trades", "quote.bid", "quote.ask", "quote"))).alias("_l"))
-        .select("symbol", "block", F.col("_l.quote").alias("_own"))
+    mid = (F.col("quote.bid") + F.col("quote.ask")) / 2
+    begun = _with_latest_quote(rows, quoted, keys, block_ms).withColumn("mid", mid).where(F.col("mid") > 0).drop("quote")
+    last = quoted.groupBy(*keys).agg(F.max("t").alias("last_quote"))
+    later = begun.withColumn("horizon_s", F.explode(F.array(*[F.lit(h) for h in horizons_s]))).withColumn("t", F.col("t") + 1000 * F.col("horizon_s"))
+    later = later.join(last, on=keys).where(F.col("t") <= F.col("last_quote")).drop("last_quote")
+    move = 10_000 * (mid - F.col("mid")) / F.col("mid") * F.when(F.col("side") == "buy", 1).otherwise(-1)
+    moves = _with_latest_quote(later, quoted, keys, block_ms).withColumn("move", move)
+    return moves.groupBy("symbol", "side", "horizon_s").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.avg("move").alias("avg_move_bps"),
+        F.try_divide(F.sum(F.col("move") * F.col("quantity")), F.sum("quantity")).alias("weighted_move_bps"),
     )
-    earlier = Window.partitionBy("symbol").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    nearest = block_last.select("symbol", "block", F.last("_own", ignorenulls=True).over(earlier).alias("_carry"))
-    out = trades_only.join(nearest, on=["symbol", "block"], how="left")
-    chosen = F.coalesce(F.col("in_block"), F.col("_carry"))
-    return out.select(
-        "symbol",
-        "trade_time",
-        "price",
-        "quantity",
-        "buyer_is_maker",
-        chosen["quote_time"].alias("quote_time"),
-        chosen["bid"].alias("bid"),
-        chosen["ask"].alias("ask"),
-        (F.col("trade_time") - chosen["quote_time"]).alias("quote_age_ms"),
+
+
+def price_ranges(trades: DataFrame, length_ms: int = 5 * MS_PER_MINUTE, step_ms: int = MS_PER_MINUTE) -> DataFrame:
+    """Lowest and highest price, each with its first time, in overlapping windows of trades; batch or stream."""
+    starts = F.array(*[bucket_start("trade_time", step_ms) - F.lit(k * step_ms) for k in range(length_ms // step_ms)])
+    rows = complete_trades(trades).select("symbol", "price", "trade_time", F.explode(starts).alias("window_start"))
+    low, high = F.min(F.struct("price", "trade_time")), F.max(F.struct("price", (-F.col("trade_time")).alias("before")))
+    ranges = rows.groupBy("symbol", "window_start").agg(low.alias("_low"), high.alias("_high"))
+    return ranges.select(
+        "symbol", "window_start", F.col("_low.price").alias("low"), F.col("_high.price").alias("high"),
+        F.when(F.col("_low.trade_time") < -F.col("_high.before"), "up").otherwise("down").alias("direction"),
     )
+
+
+def price_alerts(ranges: DataFrame, percent: str = "0.3") -> DataFrame:
+    """The windows of ``price_ranges`` in which the price moved by at least ``percent`` percent, judged on decimals."""
+    low, high = exact_decimal("low"), exact_decimal("high")
+    moved = ranges.where((low > 0) & (100 * (high - low) >= F.lit(percent).cast("decimal(9,4)") * low))
+    return moved.select("symbol", "window_start", "low", "high", (100 * (F.col("high") - F.col("low")) / F.col("low")).alias("move_pct"), "direction")
