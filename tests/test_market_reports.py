@@ -94,3 +94,9 @@ def test_the_live_service_indexes_every_published_record(spark, tables_root):
     assert indexed.count() == published.count() == good.count() > 0
     assert indexed.select("index_name").distinct().count() == 5
     assert published.where("symbol is null").isEmpty()
+
+
+def test_streamed_alerts_equal_those_of_the_batch(spark, tables_root):
+    folder = f"{tables_root}/sf0.001"
+    batch = trades.price_alerts(trades.price_ranges(jobs.trade_enrich(spark, folder)))
+    assert sorted(jobs.price_move_alerts(spark, folder).collect()) == sorted(batch.collect())
