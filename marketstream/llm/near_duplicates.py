@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstream.llm.tables import saved, sized
@@ -25,6 +25,8 @@ FREQUENT, MOST_FREQUENT = 5, 4_000_000
 #: Groups of sets with more shingles than this are compared in blocks.  A set counts as
 #: ``LEAST_SHINGLES`` at least, so a block also has few enough sets for a table of all its pairs.
 BLOCK_SHINGLES, LEAST_SHINGLES = 400_000, 400
+#: So many sets of a large group, at most, are compared with all others of it.
+SHARED_SETS = 32
 #: Sets that a task remembers, to index copies once.
 REMEMBERED = 200_000
 
@@ -56,19 +58,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     groups = saved(met.distinct(), "shingle-groups")
     owners = indexed.join(groups.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     owners = saved(owners, "shingle-owners")
-    sets = docs.join(sized(owners), "doc_id").mapInArrow(_contents(width), "set long, shingles binary")
-    large = groups.join(owners, "set").groupBy("leader").agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST_SHINGLES))) / BLOCK_SHINGLES).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    pairs = groups.join(large, "leader", "left").select("leader", "set", F.pmod("set", blocks).alias("own"), other.alias("other"))
-    pairs = saved(pairs.select("leader", "set", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")), "shingle-blocks")
-    links = (
-        sets.join(sized(pairs), "set")
-        .repartition("leader", "a", "b")
-        .sortWithinPartitions("leader", "a", "b")
-        .mapInArrow(_links(percent), "a long, b long")
-    )
-    labels = connected(links)
+    labels = _linked(docs, owners, groups, percent, width)
     marked = indexed.select("doc_id", "n_shingles", "set").join(labels, F.col("set") == F.col("vertex"), "left")
     marked = marked.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set")).alias("group"))
     first = marked.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -82,6 +72,53 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = 80, width: int = 5) -
     return docs.join(sized(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
+def _linked(docs: DataFrame, owners: DataFrame, groups: DataFrame, percent: int, width: int) -> DataFrame:
+    """Compare the sets of each group; returns the components of their links.
+
+    A large group is cut into blocks.  Each block is compared within itself and with a few
+    sets that all blocks of the group share, which joins near copies of one text in time
+    linear in their number.  What is then still apart from the group's largest component is
+    compared with all of the group; pairs within that component can add nothing.
+    """
+    members = groups.join(owners, "set").select("leader", "set", F.greatest("n", F.lit(LEAST_SHINGLES)).alias("n"))
+    members = saved(members, "shingle-members")
+    large = members.groupBy("leader").agg(_blocks(F.sum("n")).alias("blocks")).where("blocks > 1")
+    large = saved(large, "large-groups")
+    own = F.pmod("set", F.coalesce("blocks", F.lit(1)))
+    each = members.join(sized(large), "leader", "left").select("leader", "set", own.alias("a"), own.alias("b"))
+    shared = members.join(sized(large), "leader").groupBy("leader", "blocks", F.pmod(F.shiftright("set", 32), F.lit(SHARED_SETS))).agg(F.min("set").alias("set"))
+    shared = shared.withColumn("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where(F.col("a") != own)
+    links = saved(_compared(docs, owners, each.unionAll(shared.select("leader", "set", "a", F.col("a").alias("b"))), percent, width), "block-links")
+    labels = connected(links)
+
+    found = members.join(sized(large), "leader").join(labels, F.col("set") == F.col("vertex"), "left").select("leader", "set", "n", F.coalesce("label", "set").alias("label"))
+    parts = found.groupBy("leader", "label").agg(F.sum("n").alias("n")).groupBy("leader")
+    parts = parts.agg(F.max_by("label", F.struct("n", "label")).alias("main"), _blocks(F.max("n")).alias("inner"), _blocks(F.sum("n") - F.max("n")).alias("outer"))
+    parts = saved(parts.where("outer > 0"), "parted-groups")
+    if parts.isEmpty():
+        return labels
+    # Blocks of the largest component have numbers below 0; two of those are never compared.
+    inside = F.col("label") == F.col("main")
+    own = F.when(inside, -1 - F.pmod("set", "inner")).otherwise(F.pmod("set", "outer"))
+    other = F.explode(F.sequence(F.when(inside, F.lit(0).cast("long")).otherwise(-F.col("inner")), F.col("outer") - 1))
+    pairs = found.join(sized(parts), "leader").select("leader", "set", own.alias("own"), other.alias("other"))
+    pairs = pairs.select("leader", "set", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    return connected(links.unionAll(_compared(docs, owners, pairs, percent, width)))
+
+
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(shingles / BLOCK_SHINGLES)
+
+
+def _compared(docs: DataFrame, owners: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The links among the sets that ``pairs`` puts under one ``leader``, ``a`` and ``b``."""
+    pairs = saved(pairs, "shingle-blocks")
+    owners = saved(owners.join(pairs.select("set").distinct(), "set", "left_semi").select("doc_id", "set"), "compared-sets")
+    sets = docs.join(sized(owners), "doc_id").mapInArrow(_contents(width), "set long, shingles binary")
+    met = sets.join(sized(pairs), "set").repartition("leader", "a", "b").sortWithinPartitions("leader", "a", "b")
+    return met.mapInArrow(_links(percent), "a long, b long")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Connected components of the links ``a``, ``b``: each ``vertex`` with the smallest one it reaches as ``label``."""
     both = saved(links.unionAll(links.select("b", "a")).distinct(), "links")

@@ -74,6 +74,26 @@ def test_near_duplicates(docs, rows, empty, monkeypatch, frequent, block):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_in_blocks_of_a_large_group(spark, monkeypatch):
+    """Versions of a text that each differ a little from the one before link from end to end, but no further."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1_200)
+    rng = random.Random(3)
+    words, texts = [f"w{i}" for i in range(200)], []
+    for step in range(40):
+        words[5 * step % 200] = f"new{step}"
+        texts.append((0, " ".join(words)))
+    texts += [(0, " ".join([*texts[0][1].split()[:195], *(f"end{k}.{i}" for i in range(5))])) for k in range(20)]
+    apart = [f"w{i}" for i in range(200)]
+    for i in range(0, 200, 12):
+        apart[i] = "apart"
+    texts += [(1, " ".join(apart)), (1, " ".join([*apart, "more"]))]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    first = {g: min(i for i, (own, _) in enumerate(texts) if own == g) for g in (0, 1)}
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == {i: first[g] for i, (g, _) in enumerate(texts)}
+
+
 @pytest.mark.parametrize("block", [8 << 20, 300])
 def test_benchmark_matches(spark, docs, rows, monkeypatch, block):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)
