@@ -61,8 +61,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     labels = _linked(docs, owners, groups, percent, width)
     marked = indexed.select("doc_id", "n_shingles", "set").join(labels, F.col("set") == F.col("vertex"), "left")
     marked = marked.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set")).alias("group"))
-    first = marked.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return marked.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Written first, so that Spark can split the rows of a large group among tasks as it joins them.
+    first = marked.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1")
+    first = saved(first.drop("n"), "group-names")
+    return marked.join(sized(first), "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
