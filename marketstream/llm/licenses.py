@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,32 @@ NOTICES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 ]
+#: Licence texts, named by their identifiers; blank lines part their paragraphs.
+TEXTS = Path(__file__).parent / "license_texts"
+#: Shorter paragraphs of a licence text are headings, which other texts have too.
+LEAST_WORDS = 10
+#: Word pairs are looked up by so many bits of their hash before passages are compared.
+LOOKUP = (1 << 20) - 1
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    """The built-in notices as rows ``license_id``, ``notice``."""
-    return spark.createDataFrame(NOTICES, "license_id string, notice string")
+    """The built-in notices, and the paragraphs of whole licence texts, as rows ``license_id``, ``notice``."""
+    return spark.createDataFrame(NOTICES + _paragraphs(), "license_id string, notice string")
+
+
+def _paragraphs() -> list[tuple[str, str]]:
+    """The paragraphs of the licence texts, without their appendices on how to apply them.
+
+    The GNU licences have some paragraphs in common, which don't tell them apart and are left out.
+    """
+    found: dict[str, list[tuple[str, str]]] = {}
+    for path in sorted(TEXTS.glob("*.txt")):
+        terms = path.read_text("utf-8").partition("END OF TERMS AND CONDITIONS")[0]
+        for paragraph in re.split(r"\n\s*\n", terms):
+            words = re.findall(r"\w+", paragraph.lower())
+            if len(words) >= LEAST_WORDS:
+                found.setdefault(" ".join(words), []).append((path.stem, " ".join(paragraph.split())))
+    return [own[0] for own in found.values() if len({name for name, _ in own}) == 1]
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
@@ -39,23 +63,32 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
 
     Every line and every paragraph is compared with the templates of about its length, by the
     Dice coefficient over distinct word pairs.  Templates whose number of word pairs rules
-    out a coefficient of ``least`` aren't looked at.  Case, and all but letters and digits, are
-    ignored.  Returns ``doc_id``, ``license_id`` of the most similar template, ``dice`` and the
-    normalised ``passage``.  Templates and passages of fewer than two words, and null or empty
-    texts, match nothing.  A passage that a document repeats is given once.
+    out a coefficient of ``least`` aren't looked at, nor are passages with too few pairs that
+    any template has.  Case, and all but letters and digits, are ignored.  Returns ``doc_id``,
+    ``license_id`` of the most similar template, ``dice`` and the normalised ``passage``.
+    Templates and passages of fewer than two words, and null or empty texts, match nothing.
+    A passage that a document repeats is given once.
     """
     notices = with_columns_once(templates.select("license_id", "notice"), {"words": _words(_normal("notice"))}).where("size(words) > 1")
-    n = F.size("words") - 1
-    # A template stands under each size that a passage may have to be that like it.
-    low, high = F.ceil(n * least / (2 - least) - 1e-9).cast("int"), F.floor(n * (2 - least) / least + 1e-9).cast("int")
-    notices = saved(notices.select("license_id", _pairs("words").alias("notice"), F.explode(F.sequence(low, high)).alias("n")), "licence-notices")
-    smallest, largest = notices.agg(F.coalesce(F.min("n"), F.lit(1)), F.coalesce(F.max("n"), F.lit(0))).first()
+    m = F.size("notice")
+    notices = notices.select("license_id", _pairs("words").alias("notice"))
+    # A template stands under each size class that a passage may have to be that like it.
+    low, high = F.ceil(m * least / (2 - least) - 1e-9).cast("int"), F.floor(m * (2 - least) / least + 1e-9).cast("int")
+    notices = notices.select("*", low.alias("low"), high.alias("high"), F.explode(F.sequence(_size_class(low), _size_class(high))).alias("class"))
+    notices = saved(notices, "licence-notices")
+    smallest = notices.agg(F.coalesce(F.min("low"), F.lit(1))).first()[0]
+    known = [r[0] for r in notices.select(F.explode("notice").alias("pair")).select(F.col("pair").bitwiseAND(LOOKUP)).distinct().collect()]
+    held = f"size(filter(pairs, x -> (x & {LOOKUP}L) in ({', '.join(f'{x}L' for x in known or [-1])})))"
+
     text = with_columns_once(docs.select("doc_id", "text"), {"normal": _normal("text")})
     passages = text.select("doc_id", F.explode(F.array_distinct(F.concat(F.split("normal", "\n"), F.split("normal", r"\n *\n")))).alias("passage"))
-    passages = with_columns_once(passages, {"words": _words("passage")}).withColumn("n", F.size("words") - 1)
-    passages = with_columns_once(passages.where(F.col("n").between(smallest, largest)), {"pairs": _pairs("words")})
+    passages = with_columns_once(passages, {"words": _words("passage")}).where(F.size("words") > F.greatest(F.lit(1), F.lit(smallest)))
+    passages = with_columns_once(passages.select("doc_id", "words"), {"pairs": _pairs("words")})
+    passages = passages.where(F.expr(held) >= F.size("pairs") * least / (2 - least) - 1e-9)
+    passages = with_columns_once(passages, {"n": F.size("pairs"), "class": _size_class(F.size("pairs"))})
     dice = 2 * F.size(F.array_intersect("pairs", "notice")) / (F.size("pairs") + F.size("notice"))
-    alike = passages.join(sized(notices, F.size("notice") + 2), "n").select("doc_id", "license_id", dice.alias("dice"), F.array_join("words", " ").alias("passage"))
+    alike = passages.join(sized(notices, F.size("notice") + 4), "class").where("n between low and high")
+    alike = alike.select("doc_id", "license_id", dice.alias("dice"), F.array_join("words", " ").alias("passage"))
     best = F.max(F.struct("dice", "license_id")).alias("best")
     return alike.where(F.col("dice") >= least).groupBy("doc_id", "passage").agg(best).select("doc_id", "best.license_id", "best.dice", "passage")
 
@@ -70,6 +103,10 @@ def _words(text: Column | str) -> Column:
 
 
 def _pairs(words: str) -> Column:
-    """The distinct pairs of neighbouring words."""
+    """Hashes of the distinct pairs of neighbouring words, of which there is one at least."""
     n = F.size(words) - 1
-    return F.array_distinct(F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.xxhash64(a, b)))
+
+
+def _size_class(pairs: Column) -> Column:
+    return F.floor(F.log2(pairs)).cast("int")

@@ -174,6 +174,21 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.license_id, r.dice) for r in found.collect()} == {(0, "MIT", 1.0), (4, "CC-BY-NC-4.0", 1.0)}
 
 
+@pytest.mark.parametrize("name, whole", [("MIT", 3), ("BSD-2-Clause", 2), ("ISC", 2), ("Apache-2.0", 20), ("GPL-3.0", 80)])
+def test_whole_licence_texts(spark, name, whole):
+    """A licence text is found with its own line breaks and with a line for each paragraph."""
+    wrapped = (licenses.TEXTS / f"{name}.txt").read_text()
+    if name == "BSD-2-Clause":  # as it stands in most packages: the conditions are one block
+        *_, disclaimer, conditions = wrapped.split("\n\n")
+        wrapped = f"{conditions}\n{disclaimer}"
+    wrapped = f"Copyright (c) 2020 Some Author\n\n{wrapped}"
+    unwrapped = "\n".join(" ".join(p.split()) for p in wrapped.split("\n\n"))
+    docs = spark.createDataFrame([(1, wrapped), (2, unwrapped)], "doc_id long, text string")
+    found = licenses.find_licenses(docs, licenses.notice_templates(spark)).where(F.col("license_id") == name)
+    n = {r.doc_id: r["count"] for r in found.groupBy("doc_id").count().collect()}
+    assert n.get(1, 0) >= whole and n.get(2, 0) >= whole
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<title>A &amp; B</title><script>no</script><p>One<b>two</b></p><p>3 &lt; 4<a href='/u'>l</a>"
     rows = spark.createDataFrame([("<urn:a>", "http://a/", "2024", page), ("<urn:b>", None, None, None)], "record_id string, target_uri string, date string, content string")
