@@ -34,6 +34,10 @@ NOTICES = [
 TEXTS = Path(__file__).parent / "license_texts"
 #: Shorter paragraphs of a licence text are headings, which other texts have too.
 LEAST_WORDS = 10
+#: Up to so many neighbouring sentences are compared together.
+RUN = 3
+#: What ends a sentence, with white space behind it, and the mark that is put there.
+SENTENCE_END, MARK = r"""([.!?:;]["')\]]*)(?=\s)""", "\x01"
 #: Word pairs are looked up by so many bits of their hash before passages are compared.
 LOOKUP = (1 << 20) - 1
 
@@ -46,28 +50,31 @@ def notice_templates(spark: SparkSession) -> DataFrame:
 def _paragraphs() -> list[tuple[str, str]]:
     """The paragraphs of the licence texts, without their appendices on how to apply them.
 
-    The GNU licences have some paragraphs in common, which don't tell them apart and are left out.
+    Those of more than ``RUN`` sentences are also given sentence by sentence, for texts without
+    line breaks.  The GNU licences have some paragraphs in common, which don't tell them apart and are left out.
     """
     found: dict[str, list[tuple[str, str]]] = {}
     for path in sorted(TEXTS.glob("*.txt")):
         terms = path.read_text("utf-8").partition("END OF TERMS AND CONDITIONS")[0]
         for paragraph in re.split(r"\n\s*\n", terms):
-            words = re.findall(r"\w+", paragraph.lower())
-            if len(words) >= LEAST_WORDS:
-                found.setdefault(" ".join(words), []).append((path.stem, " ".join(paragraph.split())))
+            sentences = re.sub(SENTENCE_END, rf"\1{MARK}", paragraph).split(MARK)
+            for piece in [paragraph, *(sentences if len(sentences) > RUN else [])]:
+                words = re.findall(r"\w+", piece.lower())
+                if len(words) >= LEAST_WORDS:
+                    found.setdefault(" ".join(words), []).append((path.stem, " ".join(piece.split())))
     return [own[0] for own in found.values() if len({name for name, _ in own}) == 1]
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
     """Licence notices in ``docs``: one row for each passage that is like a template.
 
-    Every line and every paragraph is compared with the templates of about its length, by the
-    Dice coefficient over distinct word pairs.  Templates whose number of word pairs rules
+    Every line, paragraph and sentence, and every two or three neighbouring sentences, are compared
+    with the templates of about their length, by the Dice coefficient over distinct word pairs.  Templates whose number of word pairs rules
     out a coefficient of ``least`` aren't looked at, nor are passages with too few pairs that
     any template has.  Case, and all but letters and digits, are ignored.  Returns ``doc_id``,
     ``license_id`` of the most similar template, ``dice`` and the normalised ``passage``.
     Templates and passages of fewer than two words, and null or empty texts, match nothing.
-    A passage that a document repeats is given once.
+    A passage that a document repeats is given once; passages may overlap.
     """
     notices = with_columns_once(templates.select("license_id", "notice"), {"words": _words(_normal("notice"))}).where("size(words) > 1")
     m = F.size("notice")
@@ -80,8 +87,20 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
     known = [r[0] for r in notices.select(F.explode("notice").alias("pair")).select(F.col("pair").bitwiseAND(LOOKUP)).distinct().collect()]
     held = f"size(filter(pairs, x -> (x & {LOOKUP}L) in ({', '.join(f'{x}L' for x in known or [-1])})))"
 
-    text = with_columns_once(docs.select("doc_id", "text"), {"normal": _normal("text")})
-    passages = text.select("doc_id", F.explode(F.array_distinct(F.concat(F.split("normal", "\n"), F.split("normal", r"\n *\n")))).alias("passage"))
+    text = with_columns_once(docs.select("doc_id", "text"), {"normal": _normal(F.regexp_replace("text", SENTENCE_END, f"$1{MARK}"))})
+    # Most texts have fewer known pairs than the shortest template needs, which is seen without cutting them up.
+    text = with_columns_once(text.select("doc_id", "normal"), {"words": _words("normal")}).where("size(words) > 1")
+    text = with_columns_once(text.select("doc_id", "normal", "words"), {"pairs": _pairs("words")}).where(F.expr(held) >= smallest)
+    sentences = F.filter(F.split("normal", rf"{MARK}|\n *\n"), lambda x: x.rlike(r"[^ \n]"))
+    text = with_columns_once(text.select("doc_id", "normal"), {"sentences": sentences})
+    text = with_columns_once(text, {"sentence_pairs": F.transform("sentences", lambda x: _pairs(_words(x)))})
+    # Sentences are put together only where one of them consists of known pairs for the most part.
+    text = with_columns_once(text, {"near": F.expr(f"transform(sentence_pairs, pairs -> 2 * {held} >= size(pairs))")})
+    some = " or ".join(f"get(near, i + {k})" for k in range(RUN))
+    runs = ", ".join(f"array_join(slice(sentences, i + 1, {k + 1}), ' ')" for k in range(RUN))
+    runs = F.expr(f"flatten(transform(near, (x, i) -> if({some}, array({runs}), array())))")
+    pieces = F.concat(F.split("normal", "\n"), F.split("normal", rf"\n[ {MARK}]*\n"), runs)
+    passages = text.select("doc_id", F.explode(F.array_distinct(pieces)).alias("passage"))
     passages = with_columns_once(passages, {"words": _words("passage")}).where(F.size("words") > F.greatest(F.lit(1), F.lit(smallest)))
     passages = with_columns_once(passages.select("doc_id", "words"), {"pairs": _pairs("words")})
     passages = passages.where(F.expr(held) >= F.size("pairs") * least / (2 - least) - 1e-9)
@@ -93,17 +112,17 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
     return alike.where(F.col("dice") >= least).groupBy("doc_id", "passage").agg(best).select("doc_id", "best.license_id", "best.dice", "passage")
 
 
-def _normal(text: str) -> Column:
-    """Lower case, with one space for whatever is neither letter, digit nor line break."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+def _normal(text: Column | str) -> Column:
+    """Lower case, with one space for whatever is neither letter, digit, line break nor ``MARK``."""
+    return F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}\n{MARK}]+", " ")
 
 
 def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(text, r"[ \n]+"), "")
+    return F.array_remove(F.split(text, rf"[ \n{MARK}]+"), "")
 
 
-def _pairs(words: str) -> Column:
-    """Hashes of the distinct pairs of neighbouring words, of which there is one at least."""
+def _pairs(words: Column | str) -> Column:
+    """Hashes of the distinct pairs of neighbouring words; there must be a word."""
     n = F.size(words) - 1
     return F.array_distinct(F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.xxhash64(a, b)))
 

@@ -189,6 +189,15 @@ def test_whole_licence_texts(spark, name, whole):
     assert n.get(1, 0) >= whole and n.get(2, 0) >= whole
 
 
+def test_licence_notices_inside_a_line(spark):
+    inside = "Some tool for parsing data files quickly. Released under the MIT License. See the docs for more about it."
+    whole = {name: " ".join((licenses.TEXTS / f"{name}.txt").read_text().split()) for name in ("MIT", "ISC", "Apache-2.0")}
+    texts = {"MIT": [inside, f"A page of the manual. {whole['MIT']} More of it."], "ISC": [whole["ISC"]], "Apache-2.0": [whole["Apache-2.0"]]}
+    docs = spark.createDataFrame([(f"{name} {i}", t) for name, own in texts.items() for i, t in enumerate(own)], "doc_id string, text string")
+    found = {(r.doc_id, r.license_id) for r in licenses.find_licenses(docs, licenses.notice_templates(spark)).collect()}
+    assert found == {("MIT 0", "MIT"), ("MIT 1", "MIT"), ("ISC 0", "ISC"), ("Apache-2.0 0", "Apache-2.0")}
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<title>A &amp; B</title><script>no</script><p>One<b>two</b></p><p>3 &lt; 4<a href='/u'>l</a>"
     rows = spark.createDataFrame([("<urn:a>", "http://a/", "2024", page), ("<urn:b>", None, None, None)], "record_id string, target_uri string, date string, content string")
