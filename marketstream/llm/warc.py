@@ -17,7 +17,14 @@ DERIVED = (
     "record_type string, record_id string, refers_to string, target_uri string,"
     " source_digest string, block_digest string, headers string, block string"
 )
-_SKIPPED = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|$)", re.DOTALL | re.IGNORECASE)
+#: A head ends at its end tag or where the body begins; without either, behind the last element that only a head has.
+_IN_HEAD = r"<!--.*?-->|<(?P<{0}>script|style|noscript|template|title)\b.*?</(?P={0})\s*>"
+_SKIPPED = re.compile(
+    rf"<head\b[^>]*>(?:{_IN_HEAD.format('a')}|[^<]|<(?!/head\b|body\b))*+(?:</head\s*>|(?=<body\b))"
+    rf"|<head\b[^>]*>(?:{_IN_HEAD.format('b')}|\s|<(?:meta|link|base)\b[^>]*>)*+"
+    r"|<!--.*?(?:-->|$)|<(?P<c>script|style|noscript|template)\b.*?(?:</(?P=c)\s*>|$)",
+    re.DOTALL | re.IGNORECASE,
+)
 _BREAKS = re.compile(r"<(?:br|hr|/?(?:p|div|li|ul|ol|table|tr|h[1-6]|section|article|nav|header|footer|main|aside|blockquote|pre|body|html))\b[^>]*>", re.IGNORECASE)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)

@@ -209,6 +209,12 @@ def test_derived_records_refer_to_their_response(spark):
     assert '["Server", "x"]' in found["<urn:a>", "metadata"].block and '"/u"' in found["<urn:a>", "metadata"].block
 
 
+@pytest.mark.parametrize("end", ["</head><body>", "<body class='x'>", "</head>", ""])
+def test_text_of_pages_that_leave_their_head_open(end):
+    head = "<html><head><meta charset='utf-8'>\n<title>T</title><script>'<body>'</script><!-- </head> --><style>p {}</style>"
+    assert warc.plain_text(f"{head}{end}<p>One</p><header>two</header>") == "One\ntwo"
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(1)
     texts = [(i, " ".join(f"w{rng.randrange(500)}" + ("###" if i % 2 else "") for _ in range(60)), i % 2) for i in range(400)]
