@@ -4,7 +4,8 @@ Repeats are found level by level.  Short windows (half the passage length) are
 compared first, at places picked by content: inside every passage-long window
 the short window with the smallest hash stands for it, so equal passages pick
 equal short windows.  Only where a short window repeats across documents are
-the windows of twice its length made and compared.
+the windows of twice its length made.  Each of those is counted by itself, so a
+passage that many documents have is spread among tasks, whatever stands around it.
 """
 
 from __future__ import annotations
@@ -41,16 +42,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     repeated = saved(each.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("hash"), "repeated-windows")
     survivors = saved(each.join(sized(repeated), "hash").groupBy("doc_id", "version").agg(F.collect_set("hash").alias("hashes")), "surviving-windows")
     doubled = known.join(sized(survivors, F.size("hashes") + 2), ["doc_id", "version"]).mapInArrow(
-        lambda batches: _long_windows(batches, length), "hash long, doc_id long, version long, start int, size int, windows binary"
-    )
-    covered = (
-        doubled.repartition("hash")
-        .sortWithinPartitions("hash", "doc_id")
-        .mapInArrow(lambda batches: _seen_earlier(batches, length), "doc_id long, version long, start int, end int")
-    )
-    spans = saved(
-        covered.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "repeated-passages"
+        lambda batches: _long_windows(batches, length), "doc_id long, version long, start int, size int, windows array<long>"
     )
+    doubled = saved(doubled, "long-windows")
+    each = doubled.select("doc_id", "version", "start", F.posexplode("windows").alias("at", "hash"))
+    first = each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash", "first")
+    first = saved(first, "repeated-long-windows")
+    again = each.join(sized(first), "hash").where("doc_id > first").select("doc_id", "version", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("size"))
+    covered = again.unionAll(doubled.where("windows is null").select("doc_id", "version", "start", "size"))
+    ends = F.collect_list(F.col("start") + F.col("size") - 1 + length)
+    spans = saved(covered.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"), ends.alias("ends")), "repeated-passages")
     return docs.join(sized(spans, 2 * F.size("starts") + 2), ["doc_id", "version"], "left").mapInArrow(
         _kept_words, "doc_id long, text string, n_words long, n_removed long"
     )
@@ -93,8 +94,8 @@ def _short_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 def _long_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Windows of full length around repeated short ones: a row for each run, with the windows' hashes.
 
-    A run that this task has met in a smaller document is settled: its row has no hashes
-    any more, so many copies of a passage don't meet in one task later.
+    A run that this task has met in a smaller document is settled: all its windows are
+    repeats, and its row has no hashes any more.
     """
     met: dict[int, int] = {}
     for batch in batches:
@@ -118,35 +119,10 @@ def _long_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
                         met.clear()
                     met[key] = doc
                 at = int(start[a] - words.first[text[run]])
-                out.append((int((whole if settled else stands)[run].view(np.int64)), doc, int(versions[text[run]]), at, b - a, None if settled else hashes[a:b].tobytes()))
-            columns = list(zip(*out)) or [[]] * 6
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["hash", "doc_id", "version", "start", "size", "windows"])
-
-
-def _seen_earlier(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Word spans of windows that a smaller document has; rows come by short window, then by document."""
-    current, earlier, own, owner = None, set(), set(), None
-    for batch in batches:
-        out: list[tuple] = []
-        for key, doc, version, start, size, held in zip(*(c.to_pylist() for c in batch.columns)):
-            if held is None:
-                out.append((doc, version, start, start + size - 1 + length))
-                continue
-            if key != current:
-                current, earlier, own, owner = key, set(), set(), doc
-            elif doc != owner:
-                earlier |= own
-                own, owner = set(), doc
-            found = np.frombuffer(held, np.uint64).tolist()
-            own.update(found)
-            if earlier:
-                hit = np.r_[False, [h in earlier for h in found], False]
-                edges = np.flatnonzero(hit[1:] != hit[:-1])
-                out += [(doc, version, start + a, start + b - 1 + length) for a, b in edges.reshape(-1, 2).tolist()]
-        columns = list(zip(*out)) or [[]] * 4
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "version", "start", "end"])
+                out.append((doc, int(versions[text[run]]), at, b - a, None if settled else hashes[a:b].view(np.int64)))
+            columns = list(zip(*out)) or [[]] * 5
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "version", "start", "size", "windows"])
 
 
 def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

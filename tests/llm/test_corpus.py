@@ -51,6 +51,19 @@ def test_repeated_passages(docs, rows, empty):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_a_passage_in_many_surroundings_is_counted_by_window(spark):
+    """No step gathers the windows of all documents that share a passage in one row or one Python task."""
+    own = lambda name: " ".join(f"{name}.{k}" for k in range(60))
+    docs = spark.createDataFrame([(i, f"{own(i)} {own('shared')} {own(-i - 1)}") for i in range(300)], "doc_id long, text string")
+    tables = {}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(passages, "saved", lambda df, name, save=passages.saved: tables.setdefault(name, save(df, name)))
+        found = passages.remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [r.n_removed for r in found] == [0] + [60] * 299
+    repeated = tables["repeated-long-windows"]
+    assert repeated.count() == 11 and {r["first"] for r in repeated.collect()} == {0}
+
+
 @pytest.mark.parametrize("frequent, block", [(5, 400_000), (1, 500)])
 def test_near_duplicates(docs, rows, empty, monkeypatch, frequent, block):
     monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
