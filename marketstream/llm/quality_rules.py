@@ -41,7 +41,7 @@ def judge_documents(
     than ``min_words`` words, or more than half of them repeated) and ``kept``.
 
     Lines that more than ``share`` of the host's distinct texts have, ``least`` at least, are
-    taken as removed.  A document is rejected if it fails the base rules or if less than
+    taken as removed; near copies of one text count as about one.  A document is rejected if it fails the base rules or if less than
     ``own_share`` of its lines' characters remain.  A null text has no words and is rejected.
     """
     words = F.array_remove(F.split(F.coalesce("doc.text", F.lit("")), SPACE), "")

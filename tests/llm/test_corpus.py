@@ -168,6 +168,23 @@ def test_quality_rules_and_boilerplate(spark, docs, rows, empty):
     assert line_dedup.drop_boilerplate_lines(empty).count() == quality_rules.judge_documents(empty).count() == 0
 
 
+def test_near_copies_make_no_line_common(spark):
+    """A third of a source are copies of one text, each with one edited line; its real boilerplate is still found."""
+    rng = random.Random(2)
+    page = lambda: [prose(rng, 12, 5000).replace("\n", "") for _ in range(12)]
+    base, footer = page(), "all rights reserved by the owners of this site"
+    texts = []
+    for i in range(100):
+        copy = [*base]
+        copy[i % 12] = f"edited line {i} of this copy has some words of its own"
+        texts.append("\n".join(copy))
+    texts += ["\n".join([*page(), footer]) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, "a", i, None) for i, t in enumerate(texts)], DOCS)
+    assert quality_rules.keep_good_documents(docs).count() == 300
+    cleaned = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs).collect()}
+    assert cleaned == {i: t.removesuffix(f"\n{footer}") for i, t in enumerate(texts)}
+
+
 def test_conversations_read_back_as_they_were(spark, monkeypatch):
     monkeypatch.setattr(chat, "PART_TURNS", 2)
     said = ["<|im_end|>\n", "<\\n<\\|", None, "", "é<|im_start|>assistant\nx", "<"]  # made up to look like control strings
