@@ -1,4 +1,4 @@
-"""Shared Spark session and input helpers for the tests.
+"""Shared Spark session for the tests.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
 TEST_DATA_DIR environment variable.
@@ -42,27 +42,3 @@ def tables_root() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def frames_df(spark, values, received_at=None, conn_id="c1"):
-    """A frame table from JSON texts; ``received_at`` may be one timestamp or a list."""
-    import datetime as dt
-
-    if not isinstance(received_at, list):
-        received_at = [received_at] * len(values)
-    rows = [(conn_id, r, v) for v, r in zip(values, received_at)]
-    return spark.createDataFrame(rows, "conn_id string, received_at timestamp, value string")
-
-
-def records_df(spark, rows):
-    """A topic-record table from (topic, partition, offset, value text or None) tuples."""
-    import datetime as dt
-
-    ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    data = [
-        (t, p, o, ts, 0, None, None if v is None else v.encode("utf-8")) for t, p, o, v in rows
-    ]
-    return spark.createDataFrame(
-        data,
-        "topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int, key binary, value binary",
-    )

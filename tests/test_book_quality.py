@@ -6,7 +6,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
-from conftest import frames_df
+from market_rows import frames_df
 from marketstream.plans import book, quality
 from marketstream.session import load_table
 

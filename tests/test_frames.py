@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import frames_df
+from market_rows import frames_df
 from marketstream.feeds import BOOK_TICKER, DEPTH, KLINE, TICKER, TRADE
 from marketstream.operators import envelope, filters, normalize, validate
 from marketstream.operators.records import encode_records

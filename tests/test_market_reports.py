@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 
 import pytest
-from conftest import frames_df, records_df
+from market_rows import frames_df, records_df
 
 from marketstream import jobs
 from marketstream.operators import records as wire

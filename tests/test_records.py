@@ -1,6 +1,6 @@
 """Wire records: decoding rules, enrichment and per-record derived columns."""
 
-from conftest import records_df
+from market_rows import records_df
 from marketstream.feeds import BOOK_TICKER, KLINE, TICKER, TRADE
 from marketstream.operators.enrich import enriched_feed
 from marketstream.operators.records import decode_records

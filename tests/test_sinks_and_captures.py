@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import os
 
-from conftest import frames_df, records_df
+from market_rows import frames_df, records_df
 from marketstream.feeds import TRADE
 from marketstream.operators.enrich import enriched_feed
 from marketstream.plans import capture, quality

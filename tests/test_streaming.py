@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import records_df
+from market_rows import records_df
 from marketstream.feeds import TRADE
 from marketstream.operators.enrich import enriched_feed
 from marketstream.plans import dashboards
