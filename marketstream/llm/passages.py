@@ -3,14 +3,16 @@
 Repeats are found level by level.  Short windows (half the passage length) are
 compared first, at places picked by content: inside every passage-long window
 the short window with the smallest hash stands for it, so equal passages pick
-equal short windows.  Only where a short window repeats across documents are
-the windows of twice its length made.  Each of those is counted by itself, so a
-passage that many documents have is spread among tasks, whatever stands around it.
+equal short windows.  A repeated short window is extended to the run of all windows
+of twice its length that it stands for.  Runs that are equal as a whole are settled by
+one row each, whatever the number of their copies; only of runs that differ are the
+windows themselves compared, for one document of each run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstream.llm.tables import saved, sized
-from marketstream.llm.text import WHITE_SPACE, Words, find_words, spans_hash, text_chunks, windows
+from marketstream.llm.text import WHITE_SPACE, Words, find_words, mix, spans_hash, text_chunks, windows
 
-#: Contexts that a task remembers to settle repeats before the shuffle.
-REMEMBERED = 200_000
+Batches = Iterator[pa.RecordBatch]
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -31,38 +32,51 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     space), ``n_words`` and ``n_removed``.  Windows are judged on the input, not on what
     is left.  A null or empty text has no words and gives an empty text.  Rows of one
     ``doc_id`` never remove words from each other.  A row without ``doc_id`` is compared
-    with nothing and keeps its words.  Other columns are ignored.
+    with nothing and keeps its words.  Ids may be of any type that has an order.  Other
+    columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    docs = docs.select("doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     known = docs.where("doc_id is not null")
-    picked = saved(
-        known.mapInArrow(lambda batches: _short_windows(batches, length), "doc_id long, version long, hashes array<long>"), "short-windows"
-    )
-    each = picked.select("doc_id", "version", F.explode("hashes").alias("hash"))
-    repeated = saved(each.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("hash"), "repeated-windows")
-    survivors = saved(each.join(sized(repeated), "hash").groupBy("doc_id", "version").agg(F.collect_set("hash").alias("hashes")), "surviving-windows")
-    doubled = known.join(sized(survivors, F.size("hashes") + 2), ["doc_id", "version"]).mapInArrow(
-        lambda batches: _long_windows(batches, length), "doc_id long, version long, start int, size int, windows array<long>"
-    )
-    doubled = saved(doubled, "long-windows")
-    each = doubled.select("doc_id", "version", "start", F.posexplode("windows").alias("at", "hash"))
-    first = each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash", "first")
-    first = saved(first, "repeated-long-windows")
-    again = each.join(sized(first), "hash").where("doc_id > first").select("doc_id", "version", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("size"))
-    covered = again.unionAll(doubled.where("windows is null").select("doc_id", "version", "start", "size"))
-    ends = F.collect_list(F.col("start") + F.col("size") - 1 + length)
-    spans = saved(covered.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"), ends.alias("ends")), "repeated-passages")
-    return docs.join(sized(spans, 2 * F.size("starts") + 2), ["doc_id", "version"], "left").mapInArrow(
-        _kept_words, "doc_id long, text string, n_words long, n_removed long"
+    runs = saved(known.mapInArrow(_run_hashes(length), f"doc_id {kind}, short array<long>, run array<long>"), "passage-runs")
+    each = runs.select("doc_id", F.inline(F.arrays_zip("short", "run")))
+    ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
+    short = each.groupBy("short").agg(*ends, (F.min("run") < F.max("run")).alias("differ")).where("first < last")
+    short = saved(short.select("short", "first", "differ"), "repeated-short-windows")
+    found = saved(each.join(sized(short), "short").select("doc_id", "run", "first", "differ"), "repeated-runs")
+    one_of_each = saved(found.where("differ").groupBy("run").agg(F.min("doc_id").alias("first")), "different-runs")
+
+    extended = one_of_each.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("run").alias("run"))
+    extended = saved(extended, "extended-runs")
+    of_run = known.join(sized(extended, F.size("run") + 1), "doc_id").mapInArrow(_window_hashes(length), f"doc_id {kind}, windows array<long>")
+    window = saved(of_run, "long-windows").select("doc_id", F.explode("windows").alias("hash"))
+    again = saved(window.groupBy("hash").agg(*ends).where("first < last").select("hash", "first"), "repeated-long-windows")
+
+    covered = found.where("not differ and doc_id > first").select("doc_id", F.col("run").alias("hash"))
+    covered = covered.unionAll(found.where("differ").select("doc_id", "run").join(sized(one_of_each), "run").where("doc_id > first").select("doc_id", "run"))
+    covered = covered.unionAll(window.join(sized(again), "hash").where("doc_id > first").select("doc_id", "hash"))
+    covered = saved(covered.groupBy("doc_id").agg(F.collect_set("hash").alias("covered")), "repeated-passages")
+    return docs.join(sized(covered, F.size("covered") + 1), "doc_id", "left").mapInArrow(
+        _kept_words(length), f"doc_id {kind}, text string, n_words long, n_removed long"
     )
 
 
-def _runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that one short window stands for.
+class Runs(NamedTuple):
+    """Runs of neighbouring windows that one short window stands for.
 
-    Gives the windows' starting words and hashes, where each run begins among them
-    (with the end appended), each run's text and the hash of its short window.
+    Window ``i`` begins at word ``start[i]``; run ``k`` has windows ``begins[k]`` to ``begins[k + 1]``
+    of text ``text[k]``.
     """
+
+    start: np.ndarray
+    hash: np.ndarray
+    begins: np.ndarray
+    text: np.ndarray
+    short: np.ndarray
+    whole: np.ndarray
+
+
+def _runs(words: Words, length: int) -> Runs:
     half = (length + 1) // 2
     _, at, short = windows(words, half)
     least = np.full(len(words.hash) + length, np.iinfo(np.uint64).max)
@@ -76,71 +90,70 @@ def _runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     stands = least[start]
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     begins = np.flatnonzero(np.r_[True, (stands[1:] != stands[:-1]) | (text[1:] != text[:-1])]) if len(start) else np.empty(0, np.int64)
-    return start, hashes, np.append(begins, len(start)), text[begins], stands[begins]
+    ends = np.append(begins, len(start))
+    return Runs(start, hashes, ends, text[begins], stands[begins], spans_hash(hashes, ends[:-1], ends[1:]))
 
 
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _short_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_chunks(batch):
-            *_, text, stands = _runs(find_words(rows.column("text"), WHITE_SPACE), length)
-            first = np.searchsorted(text, np.arange(rows.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("version"), _lists(stands, first)], ["doc_id", "version", "hashes"])
-
-
-def _long_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Windows of full length around repeated short ones: a row for each run, with the windows' hashes.
-
-    A run that this task has met in a smaller document is settled: all its windows are
-    repeats, and its row has no hashes any more.
-    """
-    met: dict[int, int] = {}
-    for batch in batches:
-        for rows in text_chunks(batch):
-            words = find_words(rows.column("text"), WHITE_SPACE)
-            start, hashes, begins, text, stands = _runs(words, length)
-            marks = rows.column("hashes")
-            owner = np.repeat(np.arange(rows.num_rows), np.diff(marks.offsets.to_numpy()))
-            marked = spans_hash(np.c_[owner, marks.flatten().to_numpy()].astype(np.int64).view(np.uint64).ravel(), 2 * np.arange(len(owner)), 2 * np.arange(len(owner)) + 2)
-            pairs = spans_hash(np.c_[text.view(np.uint64), stands].ravel(), 2 * np.arange(len(text)), 2 * np.arange(len(text)) + 2)
-            alive = np.flatnonzero(np.isin(pairs, marked))
-            whole = spans_hash(hashes, begins[:-1], begins[1:])
-            ids, versions = rows.column("doc_id").to_numpy(), rows.column("version").to_numpy()
-            out: list[tuple] = []
-            for run in alive.tolist():
-                a, b, doc = int(begins[run]), int(begins[run + 1]), int(ids[text[run]])
-                key = int(whole[run])
-                settled = met.get(key, doc) < doc
-                if not settled:
-                    if len(met) >= REMEMBERED:
-                        met.clear()
-                    met[key] = doc
-                at = int(start[a] - words.first[text[run]])
-                out.append((doc, int(versions[text[run]]), at, b - a, None if settled else hashes[a:b].view(np.int64)))
-            columns = list(zip(*out)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "version", "start", "size", "windows"])
-
-
-def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_chunks(batch):
-            words = find_words(rows.column("text"), WHITE_SPACE)
-            n = len(words.start)
-            change = np.zeros(n + 1, np.int64)
-            for column, step in (("starts", 1), ("ends", -1)):
-                places = rows.column(column).fill_null([])
-                text = np.repeat(np.arange(rows.num_rows), pa.compute.list_value_length(places).to_numpy())
-                np.add.at(change, words.first[text] + places.flatten().to_numpy(), step)
-            kept = np.cumsum(change)[:n] == 0
-            total = np.concatenate([[0], np.cumsum(kept)])[words.first]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), _joined(words, kept, total), pa.array(np.diff(words.first)), pa.array(np.diff(words.first) - np.diff(total))],
-                ["doc_id", "text", "n_words", "n_removed"],
-            )
+def _held(lists: pa.Array, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the list of each hash's text holds it."""
+    lists = lists.fill_null([])
+    owner = np.repeat(np.arange(len(lists)), pa.compute.list_value_length(lists).to_numpy())
+    own = lambda row, value: mix(value + mix(row.astype(np.uint64)))
+    return np.isin(own(text, hashes), own(owner, lists.flatten().to_numpy().view(np.uint64)))
+
+
+def _run_hashes(length: int) -> Callable[[Batches], Batches]:
+    def read(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in text_chunks(batch):
+                runs = _runs(find_words(rows.column("text"), WHITE_SPACE), length)
+                first = np.searchsorted(runs.text, np.arange(rows.num_rows + 1))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), _lists(runs.short, first), _lists(runs.whole, first)], ["doc_id", "short", "run"])
+
+    return read
+
+
+def _window_hashes(length: int) -> Callable[[Batches], Batches]:
+    """The windows of the runs that each row names."""
+
+    def read(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in text_chunks(batch):
+                runs = _runs(find_words(rows.column("text"), WHITE_SPACE), length)
+                size = np.diff(runs.begins)
+                named = np.repeat(_held(rows.column("run"), runs.text, runs.whole), size)
+                first = np.searchsorted(np.repeat(runs.text, size)[named], np.arange(rows.num_rows + 1))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), _lists(runs.hash[named], first)], ["doc_id", "windows"])
+
+    return read
+
+
+def _kept_words(length: int) -> Callable[[Batches], Batches]:
+    """The texts without the words of covered runs and windows."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in text_chunks(batch):
+                words = find_words(rows.column("text"), WHITE_SPACE)
+                runs = _runs(words, length)
+                size = np.diff(runs.begins)
+                gone = np.repeat(_held(rows.column("covered"), runs.text, runs.whole), size)
+                gone |= _held(rows.column("covered"), np.repeat(runs.text, size), runs.hash)
+                change = np.zeros(len(words.start) + 1, np.int64)
+                np.add.at(change, runs.start[gone], 1)
+                np.add.at(change, runs.start[gone] + length, -1)
+                kept = np.cumsum(change)[:-1] == 0
+                total = np.concatenate([[0], np.cumsum(kept)])[words.first]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), _joined(words, kept, total), pa.array(np.diff(words.first)), pa.array(np.diff(words.first) - np.diff(total))],
+                    ["doc_id", "text", "n_words", "n_removed"],
+                )
+
+    return cut
 
 
 def _joined(words: Words, kept: np.ndarray, total: np.ndarray) -> pa.Array:
