@@ -1,11 +1,11 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``benchmark`` and ``labels``."""
+"""Corpus jobs over a folder of tables: ``documents``, ``benchmark``, ``labels`` and ``pages``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstream.llm import decontaminate, licenses, line_dedup, near_duplicates, packing, passages, quality_model, quality_rules
+from marketstream.llm import decontaminate, licenses, line_dedup, near_duplicates, packing, page_text, passages, quality_model, quality_rules
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many words of each document an earlier one has in long passages, and a digest of the others."""
     kept = passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, with its length in characters."""
+    return page_text.extract_main_text(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
