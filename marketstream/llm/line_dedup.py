@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from marketstream.llm.lines import WORD, line_hash, with_common_lines
 
 
-def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.1, least: int = 5) -> DataFrame:
+def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.1, least: int = 3) -> DataFrame:
     """``docs`` without the lines that more than ``ratio`` of their host's pages have.
 
-    Pages of equal or nearly equal text count as about one page, and a line on fewer than ``least`` pages always
+    Pages of equal or nearly equal text count as one page, and a line on fewer than ``least`` pages always
     stays.  Lines are compared without regard to case and white space.  All columns and rows
     are kept, also documents that lose all lines; kept lines, empty ones too, are unchanged.
     A null text stays null, and pages without a host are one host's.

@@ -30,7 +30,7 @@ REPEATED = """aggregate(
 
 
 def judge_documents(
-    docs: DataFrame, host: str = "source", share: float = 0.1, least: int = 20, own_share: float = 0.2, min_words: int = 50
+    docs: DataFrame, host: str = "source", share: float = 0.1, least: int = 3, own_share: float = 0.2, min_words: int = 50
 ) -> DataFrame:
     """Counts and verdict for each document.
 
@@ -41,8 +41,8 @@ def judge_documents(
     than ``min_words`` words, or more than half of them repeated) and ``kept``.
 
     Lines that more than ``share`` of the host's distinct texts have, ``least`` at least, are
-    taken as removed; near copies of one text count as about one.  A document is rejected if it fails the base rules or if less than
-    ``own_share`` of its lines' characters remain.  A null text has no words and is rejected.
+    taken as removed; near copies of one text count as one.  A document is rejected if it
+    fails the base rules or if less than ``own_share`` of its lines' characters remain.  A null text has no words and is rejected.
     """
     words = F.array_remove(F.split(F.coalesce("doc.text", F.lit("")), SPACE), "")
     lines = F.filter(F.split(F.coalesce("doc.text", F.lit("")), "\n"), lambda x: x.rlike(WORD))

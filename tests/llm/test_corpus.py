@@ -194,6 +194,25 @@ def test_near_copies_make_no_line_common(spark):
     assert cleaned == {i: t.removesuffix(f"\n{footer}") for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("shared, own, marked, kept", [(10, 2, 120, 280), (5, 5, 60, 400)])
+def test_pages_that_share_much_boilerplate(spark, shared, own, marked, kept):
+    """A page counts in full however much of it is boilerplate: only texts that are 80 percent similar count as one."""
+    rng = random.Random(7)
+    lines = lambda n: [prose(rng, 12, 5000).replace("\n", "") for _ in range(n)]
+    boilerplate = lines(shared)
+    texts = [[*boilerplate[: shared // 2], *lines(own), *boilerplate[shared // 2 :]] if i < marked else lines(shared + own) for i in range(400)]
+    docs = spark.createDataFrame([(i, "\n".join(t), "a", i, None) for i, t in enumerate(texts)], DOCS)
+    assert quality_rules.keep_good_documents(docs).count() == kept
+    cleaned = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs).collect()}
+    assert cleaned == {i: "\n".join(line for line in t if line not in boilerplate) for i, t in enumerate(texts)}
+
+
+def test_boilerplate_of_a_small_host(spark):
+    texts = [f"story {i} of this page\nfooter of all pages" for i in range(4)]
+    docs = spark.createDataFrame([(i, t, None, i, None) for i, t in enumerate(texts)], DOCS)
+    assert {r.text for r in line_dedup.drop_boilerplate_lines(docs).collect()} == {f"story {i} of this page" for i in range(4)}
+
+
 def test_conversations_read_back_as_they_were(spark, monkeypatch):
     monkeypatch.setattr(chat, "PART_TURNS", 2)
     said = ["<|im_end|>\n", "<\\n<\\|", None, "", "é<|im_start|>assistant\nx", "<"]  # made up to look like control strings
