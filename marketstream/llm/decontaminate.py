@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstream.llm.text import NOT_ALPHANUMERIC, find_words, text_chunks, windows
+from marketstream.llm.tables import saved
+from marketstream.llm.text import NOT_ALPHANUMERIC, find_words, spans_hash, text_chunks, windows
 
 #: Evaluation texts are searched for in blocks of about this many bytes, each by a step of its own.
 BLOCK_BYTES = 8 << 20
@@ -27,10 +28,16 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Suffixes(NamedTuple):
-    """Where windows of evaluation items begin, with the bounds that their words have in a suffix array."""
+    """The different windows of evaluation items, with the bounds that their words have in a suffix array.
 
+    Window ``i`` begins at word ``place[k]`` of ``item[k]``, for each k from ``first[i]`` to ``first[i + 1]``;
+    windows of the same items have the same number ``held``.
+    """
+
+    first: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    held: np.ndarray
     size: np.ndarray
     low: np.ndarray
     high: np.ndarray
@@ -42,21 +49,21 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Dat
     """The longest verbatim matches of each document with the items of ``benchmark``.
 
     Words are runs of ASCII letters (case ignored), digits and characters outside ASCII.
-    A match has at least ``length`` words, or is a whole item of fewer words.  Returns one
-    row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any match) and
-    ``matches`` with places counted in words.  Null and empty texts, of documents or of
+    A match is a stretch of the document in which at every word but the last ones ``length`` words of an item
+    begin, or a whole item of fewer words.  Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words
+    inside any match) and ``matches``, with the places where they begin counted in words.  Null and empty texts, of documents or of
     items, match nothing.  Only ``doc_id``, ``text`` and ``item_id`` are read.
     """
     found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCHES).alias("matches"))
-    for block in _blocks(benchmark, length):
-        found = found.mapInArrow(_matcher(block, length), found.schema)
+    for n, block in enumerate(_blocks(benchmark, length)):
+        found = (saved(found, "matches") if n else found).mapInArrow(_matcher(block, length), found.schema)
     return found.select("doc_id", "n_words", _covered("matches").alias("n_hit"), "matches")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """``docs``, with all their columns, but for the documents that ``find_matches`` finds a match in."""
-    for block in _blocks(benchmark, length):
-        docs = docs.mapInArrow(_remover(block, length), docs.schema)
+    for n, block in enumerate(_blocks(benchmark, length)):
+        docs = (saved(docs, "clean-documents") if n else docs).mapInArrow(_remover(block, length), docs.schema)
     return docs
 
 
@@ -72,11 +79,15 @@ def _covered(matches: str) -> Column:
     return F.aggregate(spans, none, add, lambda s: s.n.cast("long"))
 
 
-def _blocks(benchmark: DataFrame, length: int) -> list[Suffixes]:
-    """The evaluation items in blocks of bounded size, ready for the search; one block at least."""
+def _blocks(benchmark: DataFrame, length: int) -> Iterator[Suffixes]:
+    """The evaluation items in blocks of bounded size, ready for the search; one block at least.
+
+    Only one is held at a time, if the search of each is done before the next is asked for.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     n = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    return [_suffixes(items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).collect(), length) for k in range(n)]
+    for k in range(n):
+        yield _suffixes(items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).collect(), length)
 
 
 def _suffixes(items: list, length: int) -> Suffixes:
@@ -91,7 +102,13 @@ def _suffixes(items: list, length: int) -> Suffixes:
     else:
         inside = np.setdiff1d(np.arange(len(words.hash)), words.first[1:] - 1)
         flags[_pair_flag(words.hash, inside)] = True
-    return Suffixes(item, start - words.first[item], size, _keys(beginnings, 0), _keys(beginnings, np.iinfo(np.uint64).max, size), flags, [x.item_id for x in items])
+    low, one, window = np.unique(_keys(beginnings, 0), return_index=True, return_inverse=True)
+    high = _keys(beginnings[one], np.iinfo(np.uint64).max, size[one])
+    # Each window's items, by the first place in each.
+    _, own = np.unique(window * (len(items) + 1) + item, return_index=True)
+    first = np.searchsorted(window[own], np.arange(len(low) + 1))
+    held = np.unique(spans_hash(item[own].astype(np.uint64) + np.uint64(1), first[:-1], first[1:]), return_inverse=True)[1]
+    return Suffixes(first, item[own], (start - words.first[item])[own], held, size[one], low, high, flags, [x.item_id for x in items])
 
 
 def _pair_flag(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -113,7 +130,7 @@ def _keys(rows: np.ndarray, fill: int, size: np.ndarray | None = None) -> np.nda
 
 
 def _search(column: pa.Array, tests: Suffixes, length: int) -> tuple[np.ndarray, ...]:
-    """Longest matches in a column of texts: (text, test window, word, length), and each text's number of words.
+    """Longest matches in a column of texts: (text, item, its word, word, length), and each text's number of words.
 
     Only places whose next two words stand together in an item can begin a match, so
     the suffix array holds no others.
@@ -122,7 +139,7 @@ def _search(column: pa.Array, tests: Suffixes, length: int) -> tuple[np.ndarray,
     counts = np.diff(words.first)
     n = len(words.hash)
     if not n or not len(tests.size):
-        return *(np.empty(0, np.int64),) * 4, counts
+        return *(np.empty(0, np.int64),) * 5, counts
     least = int(tests.size.min())
     flagged = np.zeros(n + length, bool)
     flagged[: n - 1] = tests.flags[_pair_flag(words.hash, np.arange(n - 1))]
@@ -137,28 +154,38 @@ def _search(column: pa.Array, tests: Suffixes, length: int) -> tuple[np.ndarray,
     keys = keys[order]
     low, high = np.searchsorted(keys, tests.low, "left"), np.searchsorted(keys, tests.high, "right")
     times = high - low
-    test = np.repeat(np.arange(len(times)), times)
+    window = np.repeat(np.arange(len(times)), times)
     hit = order[np.arange(times.sum()) + np.repeat(low - np.concatenate([[0], np.cumsum(times)[:-1]]), times)]
+    # Neighbouring places of windows with the same items are joined first, and only then dealt to those items.
     text, word = text[hit], suffix[hit] - words.first[text[hit]]
-    # Windows that follow each other in both the item and the text are one match.
-    by = np.lexsort((word, word - tests.place[test], tests.item[test], text))
-    text, word, test = text[by], word[by], test[by]
-    item, lag = tests.item[test], word - tests.place[test]
+    at, last = _joined(text, tests.held[window], word, word)
+    text, word, upto, window, size = text[at], word[at], word[last], window[at], tests.size[window[at]]
+    each = tests.first[window + 1] - tests.first[window]
+    own = np.arange(each.sum()) + np.repeat(tests.first[window] - np.concatenate([[0], np.cumsum(each)[:-1]]), each)
+    text, word, upto, size = (np.repeat(x, each) for x in (text, word, upto, size))
+    item, place = tests.item[own], tests.place[own]
+    at, last = _joined(text, item, word, upto)
+    return text[at], item[at], place[at], word[at], upto[last] - word[at] + size[at], counts
+
+
+def _joined(text: np.ndarray, kind: np.ndarray, start: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last rows of runs in which each place follows the one before, in order of text, kind and start."""
+    by = np.lexsort((start, kind, text))
+    text, kind, start, last = text[by], kind[by], start[by], last[by]
     begins = np.ones(len(by), bool)
-    begins[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (lag[1:] != lag[:-1]) | (word[1:] != word[:-1] + 1)
+    begins[1:] = (text[1:] != text[:-1]) | (kind[1:] != kind[:-1]) | (start[1:] != last[:-1] + 1)
     at = np.flatnonzero(begins)
-    last = np.append(at[1:], len(by)) - 1 if len(at) else at
-    return text[at], test[at], word[at], word[last] - word[at] + tests.size[test[at]], counts
+    return by[at], by[np.append(at[1:], len(by)) - 1] if len(at) else by[at]
 
 
 def _matcher(tests: Suffixes, length: int) -> Callable[[Batches], Batches]:
     def match(batches: Batches) -> Batches:
         for batch in batches:
             for rows in text_chunks(batch):
-                text, test, word, size, counts = _search(rows.column("text"), tests, length)
+                text, *found, counts = _search(rows.column("text"), tests, length)
                 added = [[] for _ in range(rows.num_rows)]
-                for t, k, w, n in zip(text.tolist(), test.tolist(), word.tolist(), size.tolist()):
-                    added[t].append({"item_id": tests.ids[tests.item[k]], "item_word": int(tests.place[k]), "doc_word": w, "length": n})
+                for t, item, place, word, size in zip(text.tolist(), *(x.tolist() for x in found)):
+                    added[t].append({"item_id": tests.ids[item], "item_word": place, "doc_word": word, "length": size})
                 before = rows.column("matches")
                 if len(before.flatten()):
                     added = [a + b for a, b in zip(before.to_pylist(), added)]

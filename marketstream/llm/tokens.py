@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,10 @@ import tiktoken
 from marketstream.llm.text import WHITE_SPACE, spans_hash, text_bytes
 
 #: How byte-level BPE splits a text before it joins bytes.
-SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+# Runs of white space too long for the pattern's look ahead.  All but the last character belong together,
+# which is how the pattern takes a run at a text's end.
+_LONG_RUN = re.compile(r"(?<![{0}])[{0}]{{4096,}}+(?!$)".format(r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 #: A process remembers up to this many words, of up to so many ids each.
 REMEMBERED, LONGEST = 1 << 19, 8
 
@@ -95,7 +99,7 @@ class Encoder:
         if self._special in text:
             plain[:], text = False, b""
         ids = self._bpe.encode_to_numpy(text.decode(), disallowed_special=())
-        rest = [self._bpe.encode(raw[a:b].decode(), allowed_special="all") for a, b in zip(start[~plain].tolist(), end[~plain].tolist())]
+        rest = [self._text(raw[a:b].decode()) for a, b in zip(start[~plain].tolist(), end[~plain].tolist())]
         size = np.zeros(len(start), np.int64)
         size[plain] = np.diff(np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum((end - start)[plain])) + 1, prepend=0)
         size[~plain] = [len(x) for x in rest]
@@ -103,3 +107,7 @@ class Encoder:
         together = np.repeat(plain, size)
         made[together], made[~together] = ids, [i for x in rest for i in x]
         return made, size
+
+    def _text(self, text: str) -> list[int]:
+        cuts = [0, *(run.end() - 1 for run in _LONG_RUN.finditer(text)), len(text)]
+        return [i for a, b in zip(cuts, cuts[1:]) for i in self._bpe.encode(text[a:b], allowed_special="all")]

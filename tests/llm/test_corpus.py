@@ -143,6 +143,25 @@ def test_benchmark_matches(spark, docs, rows, monkeypatch, block):
     assert decontaminate.remove_contaminated(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_one_word_over_and_over_in_a_document_and_an_item(spark):
+    bench = spark.createDataFrame([(1, "again " * 500), (2, "again " * 12 + "end"), (3, "again again")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "again " * 80_000), (2, "other")], "doc_id long, text string")
+    found = {r.doc_id: r for r in decontaminate.find_matches(docs, bench).collect()}
+    assert found[1].n_hit == 80_000 and {(m.item_id, m.doc_word, m.length) for m in found[1].matches} == {(i, 0, 80_000) for i in "123"} and found[2].n_hit == 0
+
+
+def test_long_runs_of_white_space_have_the_vocabulary_s_ids():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from marketstream.llm import tokens
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 1_000_000, " " * 1_000_000 + "x", "a" + " " * 5000 + "b" + "\n" * 5000 + " c" + "\t" * 4096 + "  d", "\u3000" * 5000 + "y"]
+    ids, first = tokens.encoder(tokens.default_ranks()).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_is_gapless_and_keeps_all_tokens(docs, rows, empty):
     from tokenizers import Tokenizer
 
