@@ -13,27 +13,27 @@ from marketstream.llm.tables import saved
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Only the documents that the quality rules keep."""
+    """Only the documents that the quality rules keep; null and empty texts go, repeated rows stay or go together."""
     return keep_good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the boilerplate lines of their source."""
+    """The documents without the boilerplate lines of their source; rows without a source are one source's."""
     return drop_boilerplate_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: of the smallest id, and a single one of equal rows."""
     return keep_one_of_each_group(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Only the documents that repeat no passage of the evaluation items."""
+    """Only the documents that repeat no passage of the evaluation items; null texts and items match nothing."""
     return remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of the documents, and their places in training sequences."""
+    """The token ids of the documents, and their places in training sequences; each row has its own."""
     return pack_documents(docs)
 
 

@@ -10,6 +10,7 @@ similar documents must share two of one class.  Documents that meet are then com
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from marketstream.llm.text import WHITE_SPACE, find_words, mix, spans_hash, text
 #: A shingle is frequent if it occurs more often than this.  The cut-off is raised until the
 #: list of frequent shingles has at most ``MOST_FREQUENT`` entries; results don't depend on it.
 FREQUENT, MOST_FREQUENT = 5, 4_000_000
+#: Shingles are counted in parts, each of about those of so many bytes of text.
+PART_BYTES = 64 << 20
 #: Groups of sets with more shingles than this are compared in blocks.  A set counts as
 #: ``LEAST_SHINGLES`` at least, so a block also has few enough sets for a table of all its pairs.
 BLOCK_SHINGLES, LEAST_SHINGLES = 400_000, 400
@@ -43,12 +46,39 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     A null or empty text has no shingles and is a group of its own.  Rows of equal text are
     similar, also under one ``doc_id``.  Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    marked = _grouped(docs, percent, width)
+    # Written first, so that Spark can split the rows of a large group among tasks as it joins them.
+    first = marked.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1")
+    first = saved(first.drop("n"), "group-names")
+    return marked.join(sized(first), "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """``docs``, with all their columns, but only one row of each group of near duplicates.
+
+    That is the row with the smallest ``doc_id``; one without an id stays only if no other has one.  Of
+    rows with equal id and text one stays, and of different texts under one id only those go
+    that have a near duplicate.  Rows without words stay.
+    """
+    marked = saved(_grouped(docs, percent, width).where("group is not null").select("group", F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version"), "grouped-rows")
+    key = F.struct("unnamed", "doc_id", "version")
+    groups = marked.groupBy("group").agg(F.min(key).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    rows = saved(marked.join(sized(saved(groups, "kept-rows")), "group").select("doc_id", "version", (key == F.col("kept")).alias("kept")), "duplicate-rows")
+    dropped = saved(rows.where("not kept").select("doc_id", "version").distinct(), "near-duplicates")
+    repeated = saved(rows.where("kept").groupBy("doc_id", "version").count().where("count > 1").select("doc_id", "version"), "repeated-rows")
+
+    same = F.expr("d.version = x.version and d.doc_id <=> x.doc_id")
+    found = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("version")).alias("d").join(sized(dropped).alias("x"), same, "left_anti")
+    once = found.alias("d").join(sized(repeated).alias("x"), same, "left_semi").dropDuplicates(["doc_id", "version"])
+    return found.alias("d").join(sized(repeated).alias("x"), same, "left_anti").unionAll(once).select("doc.*")
+
+
+def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The ``group`` of each row, null for one without shingles, with ``doc_id``, a hash of its text (``version``) and ``n_shingles``."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    indexed = saved(
-        docs.mapInArrow(_signatures(_frequent(docs, width), percent, width), f"doc_id {kind}, n_shingles long, set long, signatures array<long>"),
-        "shingle-signatures",
-    )
+    fields = f"doc_id {kind}, version long, n_shingles long, set long, signatures array<long>"
+    indexed = saved(docs.mapInArrow(_signatures(_frequent(docs, width), percent, width), fields), "shingle-signatures")
     met = (
         indexed.select("set", F.col("n_shingles").cast("int").alias("size"), F.explode("signatures").alias("signature"))
         .repartition("signature")
@@ -56,22 +86,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
         .mapInArrow(_leaders(percent), "leader long, set long")
     )
     groups = saved(met.distinct(), "shingle-groups")
-    owners = indexed.join(groups.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    owners = saved(owners, "shingle-owners")
-    labels = _linked(docs, owners, groups, percent, width)
-    marked = indexed.select("doc_id", "n_shingles", "set").join(labels, F.col("set") == F.col("vertex"), "left")
-    marked = marked.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set")).alias("group"))
-    # Written first, so that Spark can split the rows of a large group among tasks as it joins them.
-    first = marked.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1")
-    first = saved(first.drop("n"), "group-names")
-    return marked.join(sized(first), "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def keep_one_of_each_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """``docs``, with all their columns, but only the smallest ``doc_id`` of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, percent, width)
-    dropped = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(sized(dropped), "doc_id", "left_anti").select(docs.columns)
+    # One row for each set, however many copies it has, before anything is joined by it.
+    sets = indexed.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    owners = saved(sets.join(sized(saved(groups.select("set").distinct(), "grouped-sets")), "set", "left_semi"), "shingle-owners")
+    labels = _linked(docs.select("doc_id", "text"), owners, groups, percent, width)
+    marked = indexed.select("doc_id", "version", "n_shingles", "set").join(sized(labels), F.col("set") == F.col("vertex"), "left")
+    return marked.select("doc_id", "version", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set")).alias("group"))
 
 
 def _linked(docs: DataFrame, owners: DataFrame, groups: DataFrame, percent: int, width: int) -> DataFrame:
@@ -141,26 +161,27 @@ def _batch(names: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 
 def _frequent(docs: DataFrame, width: int) -> np.ndarray:
     """The upper halves of the hashes of frequent shingles, sorted."""
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
 
     def dealt(batches: Batches) -> Batches:
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**32) // np.uint64(parts)
         for batch in batches:
             for rows in text_chunks(batch, 4 << 20):
                 halves = np.concatenate([(windows(find_words(r.column("text"), WHITE_SPACE, lower=True), width, short=True)[2] >> np.uint64(32)).astype(np.uint32) for r in text_chunks(rows)])
                 halves.sort()
-                pieces = np.split(halves, np.searchsorted(halves, edges.astype(np.uint32)))
-                yield _batch("part halves", np.arange(parts), pa.array([_packed(p) for p in pieces], pa.binary()))
+                part = (halves.astype(np.uint64) * np.uint64(parts)) >> np.uint64(32)
+                own, first = np.unique(part, return_index=True)
+                yield _batch("part halves", own, pa.array([_packed(p) for p in np.split(halves, first[1:])] if len(own) else [], pa.binary()))
 
     def counted(batches: Batches) -> Batches:
-        held = [_unpacked(x) for batch in batches for x in batch.column("halves").to_pylist()]
-        halves, n = np.unique(np.concatenate(held or [np.empty(0, np.uint32)]), return_counts=True)
-        level = np.where(n > FREQUENT, np.log2(n / FREQUENT).astype(np.int64), -1)
-        levels = np.unique(level[level >= 0])
-        own = [halves[level == k] for k in levels]
-        yield _batch("level n halves", levels, np.array([len(h) for h in own], np.int64), pa.array([h.tobytes() for h in own], pa.binary()))
-
-    counts = saved(docs.mapInArrow(dealt, "part long, halves binary").repartition("part").mapInArrow(counted, "level long, n long, halves binary"), "frequent-shingles")
+        rows = ((part, x) for batch in batches for part, x in zip(batch.column("part").to_pylist(), batch.column("halves").to_pylist()))
+        for _, own in groupby(rows, key=lambda r: r[0]):  # one part at a time
+            halves, n = np.unique(np.concatenate([_unpacked(x) for _, x in own]), return_counts=True)
+            level = np.where(n > FREQUENT, np.log2(n / FREQUENT).astype(np.int64), -1)
+            levels = np.unique(level[level >= 0])
+            found = [halves[level == k] for k in levels]
+            yield _batch("level n halves", levels, np.array([len(h) for h in found], np.int64), pa.array([h.tobytes() for h in found], pa.binary()))
+
+    counts = saved(docs.mapInArrow(dealt, "part long, halves binary").repartition("part").sortWithinPartitions("part").mapInArrow(counted, "level long, n long, halves binary"), "frequent-shingles")
     total, least = 0, 0
     for row in counts.groupBy("level").agg(F.sum("n").alias("n")).orderBy(F.desc("level")).collect():
         total += row.n
@@ -204,7 +225,7 @@ def _signatures(frequent: np.ndarray, percent: int, width: int) -> Callable[[Bat
                     met.clear()
                 first = np.concatenate([[0], np.cumsum([len(s) for s in signatures])])
                 lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.concatenate(signatures).view(np.int64)))
-                yield _batch("doc_id n_shingles set signatures", rows.column("doc_id"), np.array(size), np.array(whole), lists)
+                yield _batch("doc_id version n_shingles set signatures", *rows.select(["doc_id", "version"]).columns, np.array(size), np.array(whole), lists)
 
     return sign
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -286,6 +287,24 @@ def test_derived_records_refer_to_their_response(spark):
     assert '["Server", "x"]' in found["<urn:a>", "metadata"].block and '"/u"' in found["<urn:a>", "metadata"].block
 
 
+def test_archive_digests_and_character_sets_are_preserved(spark):
+    page = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>é</p>".encode("latin-1")
+    rows = [("a", "u", None, page, "sha1:OWN", 1), ("b", "u", None, page, None, 2), ("c", None, None, b"\xff<p", None, 3)]
+    df = spark.createDataFrame(rows, "record_id string, target_uri string, date string, content binary, payload_digest string, block int")
+    found = {r.refers_to: r for r in warc.derive_records(df).where("record_type = 'conversion'").collect()}
+    assert [found[k].source_digest for k in "ab"] == ["sha1:OWN", warc.digest("<p>é</p>".encode("latin-1"))] and found["a"].block == found["b"].block == "é"
+    assert warc.derive_records(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a", "<a href='", "<title>", "<head><script>", "<!--", "<p", "<head> <!--", " "])
+def test_text_of_unclosed_markup_takes_linear_time(piece):
+    begin = time.monotonic()
+    warc.plain_text(piece * 200_000)
+    warc._title(piece * 200_000)
+    warc._LINK.findall(piece * 200_000)
+    assert time.monotonic() - begin < 10
+
+
 @pytest.mark.parametrize("end", ["</head><body>", "<body class='x'>", "</head>", ""])
 def test_text_of_pages_that_leave_their_head_open(end):
     head = "<html><head><meta charset='utf-8'>\n<title>T</title><script>'<body>'</script><!-- </head> --><style>p {}</style>"
