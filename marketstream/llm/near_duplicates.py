@@ -23,8 +23,8 @@ from marketstream.llm.text import WHITE_SPACE, find_words, mix, spans_hash, text
 #: A shingle is frequent if it occurs more often than this.  The cut-off is raised until the
 #: list of frequent shingles has at most ``MOST_FREQUENT`` entries; results don't depend on it.
 FREQUENT, MOST_FREQUENT = 5, 4_000_000
-#: Shingles are counted in parts, each of about those of so many bytes of text.
-PART_BYTES = 64 << 20
+#: Shingles are counted in parts, each about as large as those of so many bytes of text.
+PART_BYTES = 4 << 20
 #: Groups of sets with more shingles than this are compared in blocks.  A set counts as
 #: ``LEAST_SHINGLES`` at least, so a block also has few enough sets for a table of all its pairs.
 BLOCK_SHINGLES, LEAST_SHINGLES = 400_000, 400
