@@ -20,9 +20,35 @@ def parse_frame(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+#: A number that no text is expected to hold; put behind a text, it is found there only if the text is one JSON value.
+_BEHIND = 7_261_803_495
+
+
+def parse_with_end(text: Column) -> Column:
+    """Variant array of the JSON values in a text and a mark behind them, in one parse; null for other text.
+
+    The JSON readers ignore what follows the first value.  ``is_single`` tells whether anything does.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_BEHIND}]")))
+
+
+def first_value(parsed: Column) -> Column:
+    """The first value of ``parse_with_end``."""
+    return F.try_variant_get(parsed, "$[0]", "variant")
+
+
+def is_single(parsed: Column) -> Column:
+    """Whether the text given to ``parse_with_end`` is one JSON value and nothing else."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "bigint") == _BEHIND, F.lit(False))
+
+
 def is_single_value(text: Column) -> Column:
-    """False when more text follows the JSON value; the JSON readers ignore such text."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    """False when more text follows the JSON value that ``text`` begins with.
+
+    An object whose first closing brace is the text's last character needs no parse.
+    """
+    flat = F.instr(text, "}") == F.length(F.rtrim(text))
+    return F.coalesce((flat & (F.instr(text, "}") > 0)) | is_single(parse_with_end(text)), F.lit(False))
 
 
 def _is_number(kind_name: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marketstream.feeds import FEEDS, Feed, record_fields
 from marketstream.functions.json import is_single_value
+from marketstream.operators.once import with_columns_once
 
 POSITION_COLUMNS = ["topic", "partition", "offset"]
 
@@ -40,21 +41,22 @@ def _strict_text(parsed: Column, text: Column, name: str) -> Column:
     return F.when(parsed.isNull() | ~ambiguous, parsed).otherwise(checked)
 
 
-def decode_value(value: Column, schema: StructType) -> Column:
-    """Struct decoded from a UTF-8 JSON record (binary or string), field by field as in ``schema``.
+def with_record(records: DataFrame, schema: StructType) -> DataFrame:
+    """``records`` with their UTF-8 JSON ``value`` decoded, field by field, as the struct ``_record``.
 
     Text fields must be JSON strings; numbers must be JSON numbers (integers
     within range for integer fields); booleans must be JSON booleans.
     """
-    text = value.cast("string")
-    rec = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    text = F.col("value").cast("string")
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    parsed = with_columns_once(records, {"_json": F.from_json(text, schema, options), "_single": is_single_value(text)})
     fields = []
     for f in schema:
-        c = rec[f.name]
+        c = F.col("_json")[f.name]
         if isinstance(f.dataType, StringType):
             c = _strict_text(c, text, f.name)
         fields.append(c.alias(f.name))
-    return F.when(rec.isNotNull() & is_single_value(text), F.struct(*fields))
+    return parsed.withColumn("_record", F.when(F.col("_json").isNotNull() & F.col("_single"), F.struct(*fields)))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -62,8 +64,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     One JSON parse per record; fields outside the topic's list are null.
     """
-    schema = _record_schema()
-    rec = decode_value(F.col("value"), schema)
+    records = with_record(records, _record_schema())
+    rec = F.col("_record")
     cols = []
     for name, _ in record_fields():
         topics = [f.topic for f in FEEDS if name in f.columns]
@@ -91,10 +93,10 @@ def decode_feed(records: DataFrame, feed: Feed, keep: list[str] | None = None, n
     ``keep`` names extra input columns (such as the record position) to carry
     along; ``numeric`` picks double or single precision for prices and sizes.
     """
-    rec = decode_value(F.col("value"), feed.wire_schema())
+    own = with_record(records.where(F.col("topic") == feed.topic), feed.wire_schema())
     extra = [F.col(c) for c in (keep or [])]
-    cols = numeric_columns(feed, [rec[name].alias(name) for name in feed.columns], numeric)
-    return records.where(F.col("topic") == feed.topic).select(*extra, *cols)
+    cols = numeric_columns(feed, [F.col("_record")[name].alias(name) for name in feed.columns], numeric)
+    return own.select(*extra, *cols)
 
 
 def encode_record(feed: Feed) -> Column:
