@@ -579,8 +579,8 @@ def stream_frames_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw frames validated as a stream and published to their topics; the records read back and decoded."""
     run = run_folder(spark, "live_topics")
     frames = stream_frames(spark, stream_path(tables_dir, "ws_frames"))
-    await_all(spark, start_frames_to_topics(frames, f"{run}/topics", f"{run}/checkpoints", available_now=True))
-    return records.decode_records(read_topics(spark, f"{run}/topics")).drop("partition", "offset")
+    await_all(spark, [start_frames_to_topics(frames, f"{run}/topics", f"{run}/checkpoints", available_now=True)])
+    return records.decode_records(read_topics(spark, f"{run}/topics", [f.topic for f in FEEDS])).drop("partition", "offset")
 
 
 def live_frames_to_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,20 +104,20 @@ def encode_record(feed: Feed) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in feed.columns]), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def encode_records(good_frames: DataFrame) -> DataFrame:
-    """``topic`` and UTF-8 JSON ``value`` for every good frame (see ``validate.with_validation``).
-
-    ``good_frames`` must carry the per-feed record structs; the record of the
-    frame's channel is serialised.
-    """
+def frame_records() -> tuple[Column, Column]:
+    """Topic and UTF-8 JSON value of a validated frame's record, from the per-feed structs of ``validate.with_validation``."""
     from marketstream.operators.validate import record_struct_column
 
-    topic = None
-    value = None
+    topic = F.lit(None).cast("string")
+    value = F.lit(None).cast("string")
     for f in FEEDS:
-        rec = F.col(record_struct_column(f))
         is_feed = F.col("channel") == f.channel
-        payload = F.to_json(rec, {"ignoreNullFields": "false"})
-        topic = F.when(is_feed, F.lit(f.topic)) if topic is None else topic.when(is_feed, F.lit(f.topic))
-        value = F.when(is_feed, payload) if value is None else value.when(is_feed, payload)
-    return good_frames.select(topic.alias("topic"), value.cast("binary").alias("value"))
+        topic = F.when(is_feed, F.lit(f.topic)).otherwise(topic)
+        value = F.when(is_feed, F.to_json(F.col(record_struct_column(f)), {"ignoreNullFields": "false"})).otherwise(value)
+    return topic, value.cast("binary")
+
+
+def encode_records(good_frames: DataFrame) -> DataFrame:
+    """``topic`` and UTF-8 JSON ``value`` for every good frame (see ``validate.with_validation``)."""
+    topic, value = frame_records()
+    return good_frames.select(topic.alias("topic"), value.alias("value"))
