@@ -518,7 +518,7 @@ def _dashboard_stream(spark: SparkSession, tables_dir: str, feed, build, keys, j
 
     run = run_folder(spark, job)
     agg = build(enriched_feed(_stream_records(spark, tables_dir, [feed.topic]), feed))
-    q = start_dashboard_stream(agg, f"{run}/dashboard", f"{run}/checkpoint", available_now=True)
+    q = start_dashboard_stream(agg, f"{run}/dashboard", f"{run}/checkpoint", keys, available_now=True)
     q.awaitTermination()
     return read_dashboard(spark, f"{run}/dashboard", keys, agg.columns, agg.schema)
 

@@ -8,7 +8,7 @@ from marketstream.operators.enrich import enriched_feed
 from marketstream.plans import dashboards
 from marketstream.sources.indexes import merge_into_index, read_index
 from marketstream.sources.topics import stream_topics
-from marketstream.streaming.dashboards import read_dashboard, start_dashboard_stream
+from marketstream.streaming.dashboards import read_dashboard, start_dashboard_stream, write_changes
 from marketstream.streaming.feeds import await_all, start_feed_to_index
 
 
@@ -44,13 +44,25 @@ def test_streamed_dashboard_equals_batch(spark, scratch):
     records_df(spark, _trades(30, start=5)).write.mode("append").parquet(source)
     stream = enriched_feed(stream_topics(spark, source, [TRADE.topic], max_files_per_trigger=1), TRADE)
     agg = dashboards.trade_flow(stream)
-    q = start_dashboard_stream(agg, f"{scratch}/dash", f"{scratch}/ck", available_now=True)
+    q = start_dashboard_stream(agg, f"{scratch}/dash", f"{scratch}/ck", ["symbol", "bucket_start"], available_now=True)
     q.awaitTermination()
     got = read_dashboard(spark, f"{scratch}/dash", ["symbol", "bucket_start"], agg.columns).collect()
     expect = dashboards.trade_flow(enriched_feed(spark.read.parquet(source), TRADE)).collect()
     assert _sorted(got) == _sorted(expect)
 
 
+def test_a_changelog_stays_as_small_as_its_keys(spark, scratch):
+    """Batches written again change nothing, and what is read doesn't grow with their number."""
+    current, sizes = {}, []
+    for batch_id in [0, 1, 2, 2, 3, 4, 5, 5, 6, 7, 8, 9, 10, 11, 11, 12]:
+        changed = {k: batch_id for k in (batch_id % 7, 3, 100 if batch_id == 1 else 3, None)}
+        current |= changed
+        write_changes(spark.createDataFrame(list(changed.items()), "k int, v int"), batch_id, f"{scratch}/log", ["k"], fold_every=3)
+        assert dict(map(tuple, read_dashboard(spark, f"{scratch}/log", ["k"], ["k", "v"]).collect())) == current
+        sizes.append(spark.read.parquet(f"{scratch}/log").count())
+    assert max(sizes) <= 2 * len(current) + 3 * 3
+
+
 def test_merge_into_index_is_idempotent(spark, scratch):
     docs = records_df(spark, _trades(20)).select(
         F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
@@ -83,7 +95,7 @@ def test_all_streamed_dashboards_equal_batch_over_several_batches(spark, scratch
         stream = enriched_feed(stream_topics(spark, source, [feed.topic], max_files_per_trigger=1), feed)
         agg = build(stream)
         out = f"{scratch}/{feed.name}"
-        q = start_dashboard_stream(agg, f"{out}/dash", f"{out}/ck", available_now=True)
+        q = start_dashboard_stream(agg, f"{out}/dash", f"{out}/ck", keys, available_now=True, fold_every=2)
         q.awaitTermination()
         got = read_dashboard(spark, f"{out}/dash", keys, agg.columns).collect()
         expect = build(enriched_feed(spark.read.parquet(source), feed)).collect()
@@ -117,7 +129,7 @@ def test_watermarked_dashboards_equal_batch_when_nothing_is_late(spark, scratch)
     ):
         agg = build(enriched_feed(stream_topics(spark, source, [feed.topic]), feed))
         out = f"{scratch}/{feed.name}"
-        q = start_dashboard_stream(agg, f"{out}/dash", f"{out}/ck", available_now=True)
+        q = start_dashboard_stream(agg, f"{out}/dash", f"{out}/ck", keys, available_now=True, fold_every=2)
         q.awaitTermination()
         got = read_dashboard(spark, f"{out}/dash", keys, agg.columns).collect()
         plain = dashboards.trade_flow if feed is TRADE else dashboards.candles
