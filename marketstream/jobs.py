@@ -24,7 +24,7 @@ from marketstream.functions.time import epoch_ms, utc_day
 from marketstream.functions.time import epoch_ms_to_iso as iso_text
 from marketstream.operators import envelope, filters, normalize, records, validate
 from marketstream.operators.enrich import enriched_feed
-from marketstream.plans import book, capture, dashboards, markets, quality
+from marketstream.plans import book, capture, dashboards, history, markets, quality, strategies
 from marketstream.plans import candles as candle_plans
 from marketstream.plans import trades as trade_plans
 from marketstream.session import load_table, run_folder, stream_path
@@ -575,6 +575,27 @@ def daily_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(report.schema).parquet(path).select(report.columns)
 
 
+def merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored history of all capture runs: first the runs as planned, then the retried ones merged into it."""
+    path = f"{run_folder(spark, 'history')}/events"
+    frames = _frames(spark, tables_dir)
+    retried = F.coalesce(F.regexp_extract("conn_id", r"-try(\d+)-", 1).try_cast("int") > 1, F.lit(False))
+    for runs in (~retried, retried):
+        history.merge_into_history(spark, frames.where(runs), path)
+    return history.read_history(spark, path)
+
+
+def asset_money_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily flow of money between assets; each pair's daily turnover is stored first."""
+    path = f"{run_folder(spark, 'money_flow')}/turnover"
+    markets.pair_turnover(history.merged_events(_frames(spark, tables_dir), (TRADE,))).write.parquet(path)
+    return markets.asset_money_flow(spark.read.parquet(path), load_table(spark, tables_dir, "pairs"))
+
+
+def strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return strategies.strategy_backtest(dashboards.closed_candles(_feed(spark, tables_dir, KLINE)))
+
+
 def stream_frames_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw frames validated as a stream and published to their topics; the records read back and decoded."""
     run = run_folder(spark, "live_topics")

@@ -1,13 +1,14 @@
-"""Reports across feeds and trading pairs: the daily market report and triangular arbitrage."""
+"""Reports across feeds and trading pairs: the daily market report, triangular arbitrage and money flow."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketstream.feeds import BOOK_TICKER
+from marketstream.feeds import BOOK_TICKER, TRADE
 from marketstream.functions.time import MS_PER_DAY, MS_PER_MINUTE, bucket_start, epoch_ms, utc_day
 from marketstream.operators.latest import latest_by
+from marketstream.operators.normalize import normalize
 from marketstream.operators.validate import record_struct_column, with_validation
 from marketstream.plans.candles import candles_from_trades, realized_volatility
 from marketstream.plans.dashboards import spread_stats
@@ -58,3 +59,53 @@ def triangular_arbitrage(frames: DataFrame, pairs: DataFrame) -> DataFrame:
     sell = F.col("first_bid") * F.col("second_bid") / F.col("cross_ask")
     found = rounds.select("first_symbol", "second_symbol", "cross_symbol", "minute", buy.alias("buy_return"), sell.alias("sell_return"))
     return found.where((F.col("buy_return") > 1) | (F.col("sell_return") > 1))
+
+
+def pair_turnover(history: DataFrame) -> DataFrame:
+    """Trades, quantity and value bought and sold per symbol and UTC day, from a merged history.
+
+    Trades without a positive price and quantity don't count.
+    """
+    trades = normalize(history.where(F.col("channel") == TRADE.channel).select("value"), TRADE)
+    trades = trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
+    value, sold = F.col("price") * F.col("quantity"), F.col("buyer_is_maker")
+    return trades.groupBy("symbol", utc_day("trade_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.sum("quantity").alias("quantity"),
+        F.sum(F.when(~sold, value).otherwise(0.0)).alias("bought"),
+        F.sum(F.when(sold, value).otherwise(0.0)).alias("sold"),
+    )
+
+
+def asset_money_flow(turnover: DataFrame, pairs: DataFrame, currency: str = "USDT", bridge: str = "BTC") -> DataFrame:
+    """Daily money into and out of every asset over all its pairs, valued in ``currency``.
+
+    A purchase moves its value out of the pair's quote asset into its base asset, a sale the other
+    way.  Quote assets are valued through the price of ``bridge`` in them and in ``currency``: the
+    mean price of the day, or of the last day before with trades.  What has no value yet is left out.
+    ``turnover`` (see ``pair_turnover``) is read more than once, so it is best a stored table.
+    """
+    days = turnover.where(F.col("day").isNotNull()).join(pairs.select("symbol", "base_asset", "quote_asset"), on="symbol")
+    prices = (
+        days.where(F.col("base_asset") == bridge)
+        .groupBy("day", F.col("quote_asset").alias("asset"))
+        .agg((F.sum(F.col("bought") + F.col("sold")) / F.sum("quantity")).alias("price"))
+    )
+    asked = days.select("day", F.explode(F.array("quote_asset", F.lit(currency))).alias("asset")).distinct()
+    so_far = Window.partitionBy("asset").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = asked.join(prices, on=["day", "asset"], how="left").withColumn("price", F.last("price", ignorenulls=True).over(so_far))
+    in_currency = known.where(F.col("asset") == currency).select("day", F.col("price").alias("bridge_value"))
+    rate = (
+        F.when(F.col("asset") == currency, F.lit(1.0))
+        .when(F.col("asset") == bridge, F.col("bridge_value"))
+        .otherwise(F.col("bridge_value") / F.col("price"))
+    )
+    rates = known.join(in_currency, on="day").select("day", F.col("asset").alias("quote_asset"), rate.alias("rate")).where("rate is not null")
+    side = lambda asset, inflow, outflow: F.struct(
+        F.col(asset).alias("asset"), (F.col(inflow) * F.col("rate")).alias("inflow"), (F.col(outflow) * F.col("rate")).alias("outflow")
+    )
+    flows = days.join(rates, on=["day", "quote_asset"]).select(
+        "day", "n_trades", F.inline(F.array(side("base_asset", "bought", "sold"), side("quote_asset", "sold", "bought")))
+    )
+    totals = flows.groupBy("day", "asset").agg(*[F.sum(c).alias(c) for c in ("n_trades", "inflow", "outflow")])
+    return totals.withColumn("net_flow", F.col("inflow") - F.col("outflow"))

@@ -88,7 +88,7 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
@@ -114,7 +114,7 @@ def merge_into_index(spark: SparkSession, docs: DataFrame, path: str, fmt: str =
         return
     incoming = docs.withColumn("offset_block", F.floor(F.col("offset") / OFFSET_BLOCK)).dropDuplicates(["doc_id"])
     parts = ["topic", "partition", "offset_block"]
-    if _exists(spark, path):
+    if path_exists(spark, path):
         # One range for each topic partition, so that only folders of touched blocks are read.
         block = F.col("offset_block")
         ranges = incoming.groupBy("topic", "partition").agg(F.min(block).alias("low"), F.max(block).alias("high")).collect()
