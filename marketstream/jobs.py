@@ -24,7 +24,7 @@ from marketstream.functions.time import epoch_ms, utc_day
 from marketstream.functions.time import epoch_ms_to_iso as iso_text
 from marketstream.operators import envelope, filters, normalize, records, validate
 from marketstream.operators.enrich import enriched_feed
-from marketstream.plans import book, capture, dashboards, history, markets, quality, strategies
+from marketstream.plans import book, book_history, capture, dashboards, history, markets, quality, strategies
 from marketstream.plans import candles as candle_plans
 from marketstream.plans import trades as trade_plans
 from marketstream.session import load_table, run_folder, stream_path
@@ -292,6 +292,14 @@ def book_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return book.book_imbalance(book.order_book_rebuild(_frames(spark, tables_dir)), _pairs(spark, tables_dir))
 
 
+def book_imbalance_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order books followed minute by minute; the levels of all updates are stored first."""
+    path = f"{run_folder(spark, 'book_history')}/updates"
+    book.depth_updates(_frames(spark, tables_dir)).write.parquet(path)
+    snapshots, pairs = (load_table(spark, tables_dir, t) for t in ("book_snapshots", "pairs"))
+    return book_history.book_imbalance_by_minute(spark.read.parquet(path), snapshots, pairs)
+
+
 def kline_late_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.kline_late_updates(_feed(spark, tables_dir, KLINE))
 
@@ -592,6 +600,10 @@ def asset_money_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.asset_money_flow(spark.read.parquet(path), load_table(spark, tables_dir, "pairs"))
 
 
+def market_state_by_second(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.market_state_by_second(_frames(spark, tables_dir))
+
+
 def strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strategies.strategy_backtest(dashboards.closed_candles(_feed(spark, tables_dir, KLINE)))
 

@@ -44,8 +44,8 @@ def _last_per_price(side: str, sorted_column: str) -> F.Column:
     return F.transform(kept, lambda x: F.struct(F.lit(side).alias("side"), x["price"].alias("price"), x["qty"].alias("qty")))
 
 
-def depth_levels(frames: DataFrame) -> DataFrame:
-    """Every price level a depth update leaves, as (symbol, update id, side, price, qty).
+def depth_updates(frames: DataFrame) -> DataFrame:
+    """Every depth update with its symbol, update id ``u``, event time and the price levels it leaves.
 
     Entries whose two strings are not decimal numbers are skipped.  Prices
     are exact decimals, so '137.09000000' and '137.09' are one level; when a
@@ -59,12 +59,21 @@ def depth_levels(frames: DataFrame) -> DataFrame:
         {
             "symbol": json_value(doc, "$.data.s", "string"),
             "u": json_value(doc, "$.data.u", "bigint"),
+            "event_time": json_value(doc, "$.data.E", "bigint"),
             "_bids": _side_entries(doc, "$.data.b"),
             "_asks": _side_entries(doc, "$.data.a"),
         },
     ).where(F.col("symbol").isNotNull() & F.col("u").isNotNull())
-    levels = F.concat(_last_per_price("bid", "_bids"), _last_per_price("ask", "_asks"))
-    return rows.select("symbol", "u", F.inline(levels))
+    return rows.select("symbol", "u", "event_time", _both_sides().alias("levels"))
+
+
+def _both_sides() -> F.Column:
+    return F.concat(_last_per_price("bid", "_bids"), _last_per_price("ask", "_asks"))
+
+
+def depth_levels(frames: DataFrame) -> DataFrame:
+    """Every price level a depth update leaves, as (symbol, update id, side, price, qty)."""
+    return depth_updates(frames).select("symbol", "u", F.inline("levels"))
 
 
 def order_book_rebuild(frames: DataFrame) -> DataFrame:
@@ -198,6 +207,16 @@ def book_imbalance(book: DataFrame, pairs: DataFrame, ticks: int = 10) -> DataFr
     )
 
 
+def _with_snapshot_entries(snapshots: DataFrame) -> DataFrame:
+    text = lambda entry, k: F.try_element_at(entry, F.lit(k + 1))
+    return with_columns_once(snapshots, {c: _sorted_entries(F.col(s), text) for c, s in (("_bids", "bids"), ("_asks", "asks"))})
+
+
+def snapshot_levels(snapshots: DataFrame) -> DataFrame:
+    """Every snapshot's symbol and last update id, with its price levels in the layout of ``depth_updates``."""
+    return _with_snapshot_entries(snapshots).select("symbol", "last_update_id", _both_sides().alias("levels"))
+
+
 def market_order_cost(snapshots: DataFrame, amounts: Iterable[int] = (1_000, 10_000, 100_000)) -> DataFrame:
     """Average fill price and slippage of market orders against each whole order book.
 
@@ -207,10 +226,7 @@ def market_order_cost(snapshots: DataFrame, amounts: Iterable[int] = (1_000, 10_
     empty side nothing is filled and both prices are null.  Each book is one row, so
     nothing is shuffled.
     """
-    books = with_columns_once(
-        snapshots,
-        {c: _sorted_entries(F.col(s), lambda e, k: F.try_element_at(e, F.lit(k + 1))) for c, s in (("_bids", "bids"), ("_asks", "asks"))},
-    )
+    books = _with_snapshot_entries(snapshots)
     usable = lambda side, column: F.transform(
         F.filter(_last_per_price(side, column), lambda x: (x["price"] > 0) & (x["qty"] > 0)),
         lambda x: F.struct(x["price"].cast("double").alias("price"), x["qty"].cast("double").alias("qty")),

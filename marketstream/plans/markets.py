@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketstream.feeds import BOOK_TICKER, TRADE
+from marketstream.feeds import BOOK_TICKER, KLINE, TICKER, TRADE
+from marketstream.functions.json import json_value
 from marketstream.functions.time import MS_PER_DAY, MS_PER_MINUTE, bucket_start, epoch_ms, utc_day
 from marketstream.operators.latest import latest_by
 from marketstream.operators.normalize import normalize
@@ -109,3 +110,38 @@ def asset_money_flow(turnover: DataFrame, pairs: DataFrame, currency: str = "USD
     )
     totals = flows.groupBy("day", "asset").agg(*[F.sum(c).alias(c) for c in ("n_trades", "inflow", "outflow")])
     return totals.withColumn("net_flow", F.col("inflow") - F.col("outflow"))
+
+
+# What is shown of each feed, as (column, record field), and the record fields that tell which record is newest.
+_SHOWN = {
+    TRADE: ([("last_price", "price"), ("trade_time", "trade_time")], ["trade_time"]),
+    BOOK_TICKER: ([("bid", "best_bid_price"), ("ask", "best_ask_price")], ["update_id"]),
+    TICKER: ([("change_24h_pct", "price_change_percent"), ("volume_24h", "volume")], ["event_time"]),
+    KLINE: ([("candle_start", "start_time"), ("candle_open", "open"), ("candle_close", "close")], ["start_time", "event_time"]),
+}
+
+
+def market_state_by_second(frames: DataFrame) -> DataFrame:
+    """What was known of each symbol by the end of every second in which one of its frames arrived.
+
+    Shows the newest trade, quote, 24-hour ticker and candle by the exchange's own times and ids, out
+    of all that had arrived on that UTC day, so a late frame replaces nothing newer and changes no
+    earlier second.  Frames are settled per symbol and second before the running state is taken, so
+    a task holds at most one day of a symbol, by seconds.
+    """
+    feeds = tuple(_SHOWN)
+    good = with_validation(frames, feeds).where(F.col("reason").isNull() & F.col("received_at").isNotNull())
+    trade_id = json_value(F.col("_doc"), "$.data.t", "bigint").alias("trade_id")
+
+    def newest(feed) -> F.Column:
+        shown, order = _SHOWN[feed]
+        record = F.col(record_struct_column(feed))
+        ranks = [record[c].alias(f"by_{c}") for c in order] + ([trade_id] if feed is TRADE else [])
+        return F.max(F.when(F.col("channel") == feed.channel, F.struct(*ranks, *[record[c].alias(n) for n, c in shown]))).alias(feed.name)
+
+    second = bucket_start(epoch_ms("received_at"), 1000)
+    seconds = good.groupBy(F.col("data_symbol").alias("symbol"), second.alias("second_start")).agg(*[newest(f) for f in feeds])
+    so_far = Window.partitionBy("symbol", bucket_start("second_start", MS_PER_DAY)).orderBy("second_start")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = seconds.select("symbol", "second_start", *[F.max(f.name).over(so_far).alias(f.name) for f in feeds])
+    return states.select("symbol", "second_start", *[F.col(f"{f.name}.{n}").alias(n) for f in feeds for n, _ in _SHOWN[f][0]])

@@ -10,7 +10,7 @@ import pytest
 from marketstream import jobs
 from marketstream.sql import reference_sql
 
-TABLES = ["ws_frames", "topic_records", "pairs", "watchlist"]
+TABLES = ["ws_frames", "topic_records", "pairs", "watchlist", "book_snapshots"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
