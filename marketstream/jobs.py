@@ -593,6 +593,16 @@ def merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.read_history(spark, path)
 
 
+def added_pair_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish what the topics lack of pairs that were added later; the published records with their events."""
+    run = run_folder(spark, "backfill")
+    missing = history.missing_history(history.merged_events(_frames(spark, tables_dir)), _records(spark, tables_dir))
+    missing.write.parquet(f"{run}/missing")
+    missing = spark.read.parquet(f"{run}/missing")
+    publish_records(missing.select("topic", F.col("received_at").alias("timestamp"), F.col("value").cast("binary").alias("value")), f"{run}/topics")
+    return missing
+
+
 def asset_money_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily flow of money between assets; each pair's daily turnover is stored first."""
     path = f"{run_folder(spark, 'money_flow')}/turnover"

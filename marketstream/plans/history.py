@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketstream.feeds import BOOK_TICKER, DEPTH, FEEDS, KLINE, TICKER, TRADE, Feed
 from marketstream.functions.json import json_value
 from marketstream.functions.time import epoch_ms, utc_day
+from marketstream.operators.records import frame_records, with_record
 from marketstream.operators.validate import record_struct_column, with_validation
 from marketstream.sources.indexes import path_exists
 
@@ -82,3 +84,21 @@ def merge_into_history(spark: SparkSession, frames: DataFrame, path: str) -> Non
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history, each event once: a frame merged late replaces a stored one that arrived after it."""
     return _first_frames(spark.read.schema(STORED_SCHEMA).parquet(path)).select(*HISTORY_COLUMNS)
+
+
+def missing_history(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The wire records of a history's events from before their symbol's first record in their feed's topic.
+
+    ``events`` is a merged history and ``records`` what the topics hold.  A symbol that a topic lacks
+    gets nothing there.  Events without an arrival time can't be placed and are left out.  With the
+    result published under its arrival times, nothing is missing any more.
+    """
+    known = with_record(records.where(F.col("topic").isin(*[f.topic for f in FEEDS])), StructType([StructField("symbol", StringType())]))
+    starts = known.groupBy("topic", F.col("_record.symbol").alias("symbol")).agg(F.min("timestamp").alias("start"))
+    topic = F.coalesce(*[F.when(F.col("channel") == f.channel, F.lit(f.topic)) for f in FEEDS])
+    before = events.withColumn("topic", topic).join(starts, on=["topic", "symbol"]).where(F.col("received_at") < F.col("start"))
+    encoded = with_validation(before.select("event_id", "received_at", "value"))
+    topic, record = frame_records()
+    return encoded.select(
+        topic.alias("topic"), F.col("data_symbol").alias("symbol"), "event_id", "received_at", record.cast("string").alias("value")
+    )

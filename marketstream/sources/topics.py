@@ -98,11 +98,13 @@ def publish_records(records: DataFrame, target: str, fmt: str = "parquet", optio
     """Append ``topic``/``value`` records, unkeyed, to a folder per topic (or to the queue).
 
     Equal values are not merged: every input row becomes one published record.
-    Rows with a null value are not published.
+    Rows with a null value are not published.  Folders keep a column ``timestamp`` if there is one; a
+    queue stamps records itself.
     """
-    out = records.where(F.col("value").isNotNull()).select("topic", "value")
+    given = ["timestamp"] if "timestamp" in records.columns else []
+    out = records.where(F.col("value").isNotNull()).select("topic", *given, "value")
     if fmt == "kafka":
-        out.write.format("kafka").options(**(options or {})).save()
+        out.select("topic", "value").write.format("kafka").options(**(options or {})).save()
         return
     out.write.mode("append").format(fmt).options(**(options or {})).partitionBy("topic").save(target)
 

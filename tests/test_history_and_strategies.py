@@ -6,9 +6,12 @@ import math
 import random
 from itertools import combinations
 
-from marketstream.plans.history import merge_into_history, merged_events, read_history
+from market_rows import records_df
+
+from marketstream.plans.history import merge_into_history, merged_events, missing_history, read_history
 from marketstream.plans.markets import asset_money_flow, pair_turnover
 from marketstream.plans.strategies import strategy_backtest
+from marketstream.sources.topics import publish_records, read_topics
 
 FRAMES = "conn_id string, received_at timestamp, value string"
 NOON = dt.datetime(2024, 3, 2, 12, tzinfo=dt.timezone.utc)
@@ -58,6 +61,32 @@ def test_history_of_no_frames_is_empty(spark, scratch):
     assert read_history(spark, f"{scratch}/events").count() == 0
 
 
+def test_backfill_brings_what_came_before_a_topic_s_first_record(spark, scratch):
+    # Made-up frames around the first records of 1 January 2024, 00:00 UTC.
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    early, late = start - dt.timedelta(seconds=1), start
+    rows = [
+        (early, trade("AB", 1)), (early, trade("AB", 1)), (late, trade("AB", 2)), (None, trade("AB", 3)), (early, trade("CD", 1)),
+        (early, trade("ab", 1)), (early, quote("AB", 1)), (early, quote("CD", 4)),
+    ]
+    events = merged_events(spark.createDataFrame([("a", r, v) for r, v in rows], FRAMES))
+    held = records_df(
+        spark,
+        [("trade_automation", 0, 1, '{"symbol": "AB"}'), ("trade_automation", 0, 2, None), ("bookTicker_automation", 0, 1, '{"symbol": "CD"}'),
+         ("trade_automation", 0, 3, '{"symbol": "CD'), ("other", 0, 1, '{"symbol": "CD"}')],
+    )
+    missing = missing_history(events, held)
+    got = {(r.topic, r.symbol, r.event_id): json.loads(r.value) for r in missing.collect()}
+    assert got == {
+        ("trade_automation", "AB", "1"): {"symbol": "AB", "price": 10.0, "quantity": 1.0, "trade_time": 1_709_337_600_000, "buyer_is_maker": False},
+        ("bookTicker_automation", "CD", "4"): {
+            "update_id": 4, "symbol": "CD", "best_bid_price": 1.0, "best_bid_qty": 1.0, "best_ask_price": 2.0, "best_ask_qty": 1.0,
+        },
+    }
+    publish_records(missing.selectExpr("topic", "received_at as timestamp", "cast(value as binary) as value"), f"{scratch}/topics")
+    assert missing_history(events, held.unionByName(read_topics(spark, f"{scratch}/topics"))).count() == 0
+
+
 def test_money_flow_values_quote_assets_and_adds_up(spark):
     day = 86_400_000
     pairs = [("BTCUSDT", "BTC", "USDT"), ("ETHBTC", "ETH", "BTC"), ("BTCEUR", "BTC", "EUR"), ("ETHEUR", "ETH", "EUR")]
