@@ -24,7 +24,7 @@ from marketstream.functions.time import epoch_ms, utc_day
 from marketstream.functions.time import epoch_ms_to_iso as iso_text
 from marketstream.operators import envelope, filters, normalize, records, validate
 from marketstream.operators.enrich import enriched_feed
-from marketstream.plans import book, book_history, capture, dashboards, history, markets, quality, strategies
+from marketstream.plans import book, book_history, capture, dashboards, forecasts, history, markets, quality, strategies
 from marketstream.plans import candles as candle_plans
 from marketstream.plans import trades as trade_plans
 from marketstream.session import load_table, run_folder, stream_path
@@ -618,6 +618,15 @@ def strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strategies.strategy_backtest(dashboards.closed_candles(_feed(spark, tables_dir, KLINE)))
 
 
+def next_minute_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast and actual price move of each minute; what the model sees of every minute is stored first."""
+    path = f"{run_folder(spark, 'forecast')}/moves"
+    trades = records.decode_feed(_records(spark, tables_dir), TRADE, keep=["partition", "offset"])
+    quotes = records.decode_feed(_records(spark, tables_dir), BOOK_TICKER, keep=["timestamp"])
+    forecasts.minute_moves(trades, quotes).write.parquet(path)
+    return forecasts.next_minute_forecast(spark.read.parquet(path))
+
+
 def stream_frames_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw frames validated as a stream and published to their topics; the records read back and decoded."""
     run = run_folder(spark, "live_topics")
