@@ -10,10 +10,8 @@ from marketstream.operators.once import with_columns_once
 
 #: Java patterns of ASCII white space and of everything else.
 SPACE, WORD = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
-#: Hashes of a text's five-word shingles.  Of a long text, those that begin with one of an eighth of all words are enough.
-STARTS = "if(size(words) < 5, array(), sequence(0, size(words) - 5))"
-PICKED = f"filter({STARTS}, i -> (xxhash64(words[i]) & 7) = 0)"
-SHINGLES = f"""if(size(words) < 5, array(xxhash64(words)), transform(if(size(picked) < 200, {STARTS}, picked),
+#: Hashes of a text's five-word shingles; a shorter text is one shingle.
+SHINGLES = """if(size(words) < 5, array(xxhash64(words)), transform(sequence(0, size(words) - 5),
     i -> xxhash64(words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])))"""
 #: Texts of one set of shingles and a ninth of their own each are 80 percent similar.
 OWN_SHARE = 9
@@ -72,7 +70,7 @@ def _near_copies(docs: DataFrame, host: str, texts: DataFrame, often: DataFrame)
     words = F.array_remove(F.split(F.lower("text"), SPACE), "")
     read = docs.select(F.col(host).cast("string").alias("host"), F.xxhash64("text").alias("version"), "text").alias("d")
     read = read.join(sized(likely.select("host", "version")).alias("l"), F.expr("d.version = l.version and d.host <=> l.host"), "left_semi")
-    read = with_columns_once(with_columns_once(read, {"words": words}), {"picked": F.expr(PICKED)})
+    read = with_columns_once(read, {"words": words})
     shingles = saved(read.select("host", "version", F.array_distinct(F.expr(SHINGLES)).alias("shingles")).dropDuplicates(["host", "version"]), "copy-shingles")
     each = shingles.select("host", "version", F.explode("shingles").alias("shingle"))
     shared = saved(each.groupBy("host", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")

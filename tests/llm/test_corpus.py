@@ -214,6 +214,19 @@ def test_near_copies_make_no_line_common(spark):
     assert cleaned == {i: t.removesuffix(f"\n{footer}") for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("size", [100, 1600])
+def test_a_near_copy_may_be_longer(spark, size):
+    """Eight pairs of near copies are a tenth of the host's texts at most, however long they are."""
+    rng = random.Random(3)
+    texts = [f"story {i} of this page\nline {i} of its own" for i in range(80)]
+    for _ in range(8):
+        words = [f"w{k}" for k in rng.sample(range(size), size)]
+        longer = words + [f"w{k}" for k in rng.sample(range(size, size + size // 10), size // 10)]
+        texts += [f"a line of all pairs\n{' '.join(text)}" for text in (words, longer)]
+    docs = spark.createDataFrame([(i, t, "a", i, None) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs).collect()} == dict(enumerate(texts))
+
+
 @pytest.mark.parametrize("shared, own, marked, kept", [(10, 2, 120, 280), (5, 5, 60, 400)])
 def test_pages_that_share_much_boilerplate(spark, shared, own, marked, kept):
     """A page counts in full however much of it is boilerplate: only texts that are 80 percent similar count as one."""
