@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstream.llm.tables import saved, sized
+from marketstream.llm.text import spans_hash
 
-#: Hosts with more words and tags than this outside their articles are compared in several parts of their pages.
+#: Hosts with more words and tags than this outside their articles are worked on in several parts of their pages,
+#: which tell each other their runs.
 PART_TOKENS = 1_000_000
 
 # Elements whose content is no text of the page, and those that are part of a line of text.
@@ -52,6 +54,9 @@ _TAG = re.compile(r"""<(?:!--|[!?][^>]*>?|(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role|hidden)(?![\w-])(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+#: Hashes of runs in a part of a host's pages; those of one ``share`` are compared together.
+RUNS = "host string, part long, share long, runs array<long>"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -87,7 +92,10 @@ def extract_main_text(pages: DataFrame, length: int = 8) -> DataFrame:
 
     parts = outlines.groupBy("host").agg(F.ceil(F.sum(F.size("tokens")) / PART_TOKENS).alias("parts"))
     dealt = outlines.join(sized(saved(parts, "host-parts")), "host").withColumn("part", F.pmod("version", F.greatest("parts", F.lit(1))))
-    repeated = dealt.repartition("host", "part").sortWithinPartitions("host", "part").mapInArrow(
+    runs = _together(dealt.where("parts > 1").select("host", "part", "parts", "tokens"), "part").mapInArrow(_runs(length), RUNS)
+    shared = _together(runs, "share").mapInArrow(_in_several_parts, RUNS).select("host", "part", "runs")
+    dealt = dealt.select("host", "part", "version", "marked", "tokens", "begins", "number", "places", "other")
+    repeated = _together(dealt.unionByName(shared, allowMissingColumns=True), "part").mapInArrow(
         _repeated(length), "host string, version long, marked boolean, number int, place int"
     )
 
@@ -102,6 +110,11 @@ def extract_main_text(pages: DataFrame, length: int = 8) -> DataFrame:
     )
 
 
+def _together(rows: DataFrame, part: str) -> DataFrame:
+    """The rows of each part of a host behind each other in one partition."""
+    return rows.repartition("host", part).sortWithinPartitions("host", part)
+
+
 def blocks(page: str) -> list[Block]:
     """The blocks of text of an HTML page, in order.  Elements may be left open."""
     found: list[Block] = []
@@ -231,27 +244,70 @@ def suffix_ranks(tokens: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
+def _run_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` tokens, in order."""
+    starts = np.arange(max(len(tokens) - length + 1, 0))
+    return spans_hash(tokens.astype(np.uint64), starts, starts + length).view(np.int64)
+
+
+def _run_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["host", "part", "share", "runs"])
+
+
+def _runs(length: int) -> Callable[[Batches], Batches]:
+    """The different runs of each part of a host's pages, dealt by their hashes into as many shares as the host has parts."""
+
+    def find(batches: Batches) -> Batches:
+        for (host, part, parts), rows in groupby(_rows(batches), key=lambda r: r[:3]):
+            runs = np.unique(np.concatenate([_run_hashes(np.array(r[3], np.int64), length) for r in rows]))
+            share = runs % parts
+            order = np.argsort(share, kind="stable")
+            shares, first = np.unique(share[order], return_index=True)
+            if len(runs):
+                yield _run_batch([(host, part, k, own) for k, own in zip(shares.tolist(), np.split(runs[order], first[1:]))])
+
+    return find
+
+
+def _in_several_parts(batches: Batches) -> Batches:
+    """Only the runs that several parts of their host have."""
+    for _, rows in groupby(_rows(batches), key=lambda r: (r[0], r[2])):
+        rows = [(*r[:3], np.array(r[3], np.int64)) for r in rows]
+        runs, parts = np.unique(np.concatenate([r[3] for r in rows]), return_counts=True)
+        yield _run_batch([(*r[:3], r[3][np.isin(r[3], runs[parts > 1])]) for r in rows])
+
+
 def _repeated(length: int) -> Callable[[Batches], Batches]:
-    """The blocks outside articles that lie in runs which several pages of their host have."""
+    """The blocks outside articles that lie in runs which several pages of their host have.
+
+    Rows without a page hold hashes of runs that other parts of the host have too.
+    """
 
     def compare(batches: Batches) -> Batches:
-        for _, rows in groupby(_rows(batches), key=lambda r: (r[0], r[-1])):
+        for (host, _), rows in groupby(_rows(batches), key=lambda r: r[:2]):
             rows = list(rows)
+            elsewhere = [np.array(r[-1], np.int64) for r in rows if r[2] is None]
+            rows = [r[2:-1] for r in rows if r[2] is not None]
             # A number of its own behind each page keeps runs from going on into the next.
-            tokens = np.concatenate([np.append(np.array(r[3], np.int64), (1 << 32) + k) for k, r in enumerate(rows)])
-            size = np.array([len(r[3]) + 1 for r in rows])
+            tokens = np.concatenate([np.append(np.array(r[2], np.int64), (1 << 32) + k) for k, r in enumerate(rows)])
+            size = np.array([len(r[2]) + 1 for r in rows])
             page = np.repeat(np.arange(len(rows)), size)
             rank = suffix_ranks(tokens, length)
             suffixes = np.argsort(rank, kind="stable")
             begins = np.flatnonzero(np.diff(rank[suffixes], prepend=-1))
             several = np.minimum.reduceat(page[suffixes], begins) < np.maximum.reduceat(page[suffixes], begins)
+            repeated = several[rank]
+            if elsewhere:
+                runs = _run_hashes(tokens, length)
+                repeated[: len(runs)] |= np.isin(runs, np.concatenate(elsewhere))
             change = np.zeros(len(tokens) + length + 1, np.int64)
-            starts = suffixes[several[rank[suffixes]]]
+            starts = np.flatnonzero(repeated)
             change[starts] += 1
             change[starts + length] -= 1
             alone = np.concatenate([[0], np.cumsum(np.cumsum(change)[: len(tokens)] == 0)])  # uncovered tokens so far
             found = []
-            for (host, version, marked, own, first, number, places, other, *_), offset in zip(rows, np.cumsum(size) - size):
+            for (version, marked, own, first, number, places, other), offset in zip(rows, np.cumsum(size) - size):
                 for begin, end, k, place, named in zip(first, [*first[1:], len(own)], number, places, other):
                     if not named and alone[offset + begin + 1] == alone[offset + end]:
                         found.append((host, version, marked, k, place))

@@ -46,6 +46,15 @@ def test_repeated_runs_of_a_host_are_boilerplate(spark, monkeypatch, part):
     assert "Books" in elsewhere[1] and "rights" in elsewhere[2]
 
 
+@pytest.mark.parametrize("part", [1_000_000, 600])
+def test_runs_of_only_two_pages(spark, monkeypatch, part):
+    """A run goes from both pages that have it, however many pages and words the host has besides."""
+    monkeypatch.setattr(page_text, "PART_TOKENS", part)
+    notice = lambda i: " ".join(f"n{i // 2}x{k}" for k in range(12))
+    pages = [(i, "http://b.org/", f"<article>story {i}</article><div>{notice(i)}</div><div>{' '.join(f'p{i}x{k}' for k in range(60))}</div>") for i in range(40)]
+    assert texts(spark, pages) == {i: f"story {i}\n{' '.join(f'p{i}x{k}' for k in range(60))}" for i in range(40)}
+
+
 def test_suffix_ranks():
     tokens = np.random.default_rng(1).integers(0, 3, 400)
     for length in (1, 5, 8):
